@@ -70,3 +70,50 @@ def count_file_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_words_from_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "count-lines-parsed")
     return top_words_from_counts(spark, read_table(spark, tables_dir, "count_lines"), folder)
+
+
+# --------------------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
+
+_ESC = r"\\(?:[\\'\"tnr]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8})"
+_TUPLE = (
+    r"^\((?:'((?:[^'\\\n\r]|" + _ESC + r")*)'|\"((?:[^\"\\\n\r]|" + _ESC + r")*)\"), (0|[1-9][0-9]*)\)$"
+)
+_TUPLE_SQL = _TUPLE.replace("'", "''")
+_CLEAN = r"regexp_replace(regexp_replace(value, '\r$', ''), '^[ \t]+|[ \t]+$', '', 'g')"
+_UNIT = r"(?s)\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|.)|."
+_DECODE_UNIT = (
+    "CASE WHEN length(u) = 1 THEN u WHEN u[2] = 't' THEN chr(9) WHEN u[2] = 'n' THEN chr(10) "
+    "WHEN u[2] = 'r' THEN chr(13) WHEN u[2] IN ('x', 'u', 'U') THEN chr(CAST(('0x' || u[3:]) AS INTEGER)) "
+    "ELSE u[2] END"
+)
+
+PARSED_COUNT_LINES_SQL = f"""
+WITH cleaned AS (SELECT file_name, line_no, {_CLEAN} AS line FROM count_lines),
+matched AS (
+  SELECT file_name, line_no,
+         regexp_full_match(line, '{_TUPLE_SQL}') AS ok,
+         CASE WHEN starts_with(line, '(''') THEN regexp_extract(line, '{_TUPLE_SQL}', 1)
+              ELSE regexp_extract(line, '{_TUPLE_SQL}', 2) END AS body,
+         try_cast(regexp_extract(line, '{_TUPLE_SQL}', 3) AS BIGINT) AS n
+  FROM cleaned WHERE line <> '')
+SELECT file_name, line_no, (ok AND n IS NOT NULL) AS valid,
+       CASE WHEN ok AND n IS NOT NULL THEN
+         array_to_string(list_transform(regexp_extract_all(body, '{_UNIT}'), lambda u: {_DECODE_UNIT}), '')
+       END AS word,
+       CASE WHEN ok AND n IS NOT NULL THEN n END AS count
+FROM matched"""
+
+MERGED_COUNTS_SQL = f"""
+SELECT word, count FROM (
+  SELECT word, count, row_number() OVER (PARTITION BY word ORDER BY file_name DESC, line_no DESC) AS rn
+  FROM ({PARSED_COUNT_LINES_SQL}) WHERE valid)
+WHERE rn = 1"""
+
+COUNT_CONFLICTS_SQL = f"""
+SELECT word, count(*) AS n_lines, min(count) AS min_count, max(count) AS max_count
+FROM ({PARSED_COUNT_LINES_SQL}) WHERE valid GROUP BY word HAVING min(count) <> max(count)"""
+
+TOP_MERGED_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({MERGED_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 50"""

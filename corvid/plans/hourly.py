@@ -206,3 +206,74 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def busiest_hour_per_district_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return busiest_hour_per_district(read_table(spark, tables_dir, "dispatch_calls"))
+
+
+# --------------------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
+
+_TRIMMED = r"regexp_replace(cdatetime, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')"
+# UTC wall-clock TIMESTAMP of an incident's text time, null when unreadable.
+INCIDENT_TIME_SQL = rf"""(CASE
+  WHEN regexp_full_match({_TRIMMED}, '\d{{4}}-\d{{2}}-\d{{2}}(?:[T ]\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d{{1,9}})?(?:Z|[+-]\d{{2}}:\d{{2}})?)?')
+  THEN timezone('UTC', try_cast(
+         regexp_extract({_TRIMMED}, '^(\d{{4}}-\d{{2}}-\d{{2}})', 1) || ' ' ||
+         coalesce(nullif(regexp_extract({_TRIMMED}, '^\d{{4}}-\d{{2}}-\d{{2}}[T ](\d{{2}}:\d{{2}}:\d{{2}})', 1), ''), '00:00:00') || '.' ||
+         rpad(left(regexp_extract({_TRIMMED}, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}\.(\d+)', 1), 6), 6, '0') ||
+         coalesce(nullif(replace(regexp_extract({_TRIMMED}, '[T ]\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$', 1), 'Z', '+00:00'), ''), '+00:00')
+       AS TIMESTAMPTZ))
+  WHEN regexp_full_match({_TRIMMED}, '\d{{1,15}}') THEN make_timestamp(CAST({_TRIMMED} AS BIGINT) * 1000)
+END)"""
+_INCIDENT_HOUR = f"CAST(hour({INCIDENT_TIME_SQL}) AS INTEGER)"
+_CALL_TIME = "timezone('UTC', cdatetime)"
+
+INCIDENT_HOUR_HISTOGRAM_SQL = f"""
+SELECT {_INCIDENT_HOUR} AS hour, count(*) AS N FROM incident_docs
+GROUP BY 1 ORDER BY N DESC, hour ASC NULLS FIRST"""
+
+INCIDENT_HOUR_HISTOGRAM_NESTED_SQL = f"""
+SELECT struct_pack(hour := hour) AS _id, N FROM ({INCIDENT_HOUR_HISTOGRAM_SQL}) ORDER BY N DESC, hour ASC NULLS FIRST"""
+
+INCIDENT_HOUR_DISTINCT_DOCS_SQL = f"""
+SELECT {_INCIDENT_HOUR} AS hour, count(DISTINCT doc_id) AS N FROM incident_docs
+GROUP BY 1 ORDER BY N DESC, hour ASC NULLS FIRST"""
+
+INCIDENT_DISTRICT_HOURS_SQL = f"""
+SELECT district, {_INCIDENT_HOUR} AS hour, count(*) AS N FROM incident_docs GROUP BY 1, 2"""
+
+INCIDENT_OFFENSE_HOURS_SQL = f"""
+SELECT upper(regexp_replace(offense, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS offense,
+       {_INCIDENT_HOUR} AS hour, count(*) AS N
+FROM incident_docs GROUP BY 1, 2"""
+
+INCIDENT_TIMES_SQL = f"""
+SELECT doc_id, cdatetime, {INCIDENT_TIME_SQL} AS event_time FROM incident_docs"""
+
+REJECTED_TIME_COUNTS_SQL = f"""
+SELECT cdatetime, count(*) AS n FROM incident_docs
+WHERE cdatetime IS NOT NULL AND {INCIDENT_TIME_SQL} IS NULL GROUP BY 1"""
+
+REPEATED_DOCUMENTS_SQL = """
+SELECT doc_id, count(*) AS copies FROM incident_docs GROUP BY 1 HAVING count(*) >= 2"""
+
+CALL_HOUR_HISTOGRAM_SQL = f"""
+SELECT CAST(hour({_CALL_TIME}) AS INTEGER) AS hour, count(*) AS N FROM dispatch_calls
+GROUP BY 1 ORDER BY N DESC, hour ASC NULLS FIRST"""
+
+CALL_WEEKDAY_HOURS_SQL = f"""
+SELECT CAST(isodow({_CALL_TIME}) AS INTEGER) AS weekday, CAST(hour({_CALL_TIME}) AS INTEGER) AS hour,
+       count(*) AS N
+FROM dispatch_calls GROUP BY 1, 2"""
+
+CALL_DAYS_SQL = f"""
+SELECT CAST({_CALL_TIME} AS DATE) AS day, count(*) AS N FROM dispatch_calls GROUP BY 1"""
+
+BUSIEST_HOUR_PER_DISTRICT_SQL = f"""
+SELECT district, hour, N FROM (
+  SELECT district, hour, N, row_number() OVER (PARTITION BY district ORDER BY N DESC, hour ASC) AS rn
+  FROM (SELECT district, CAST(hour({_CALL_TIME}) AS INTEGER) AS hour, count(*) AS N
+        FROM dispatch_calls WHERE cdatetime IS NOT NULL GROUP BY 1, 2))
+WHERE rn = 1"""
+
+CALLS_PER_CLOCK_HOUR_SQL = f"""
+SELECT CAST(date_trunc('hour', {_CALL_TIME}) AS TIMESTAMP) AS window_start, count(*) AS N
+FROM dispatch_calls WHERE cdatetime IS NOT NULL GROUP BY 1"""

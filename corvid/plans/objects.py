@@ -190,3 +190,75 @@ def feature_summary_by_class_table(spark: SparkSession, tables_dir: str) -> Data
 
 def feature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_quantiles(_objects(spark, tables_dir))
+
+
+# --------------------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
+
+_FEATURES = ("run", "camcol", *MEASURES)
+_ELIGIBLE = "type IS NOT NULL AND run IS NOT NULL AND camcol IS NOT NULL AND " + " AND ".join(
+    f'"{m}" IS NOT NULL AND NOT isnan("{m}")' for m in MEASURES
+)
+
+LABEL_COUNTS_SQL = """
+SELECT type AS label, count(*) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, type) - 1 AS DOUBLE) AS index
+FROM sky_objects WHERE type IS NOT NULL GROUP BY type"""
+
+DECODED_LABELS_SQL = f"""
+SELECT o.obj_id, l.index AS indexed_label, lower(o.type) AS decoded
+FROM sky_objects o JOIN ({LABEL_COUNTS_SQL}) l ON o.type = l.label"""
+
+FEATURE_COLUMNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY column_index) AS INTEGER) AS position, column_name AS "column",
+       CASE data_type WHEN 'INTEGER' THEN 'int' ELSE 'double' END AS type
+FROM duckdb_columns() WHERE table_name = 'sky_objects' AND data_type IN ('INTEGER', 'DOUBLE') AND column_name <> 'type'"""
+
+FEATURE_STDDEVS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column", stddev_samp(CAST("{c}" AS DOUBLE)) AS stddev FROM sky_objects WHERE {_ELIGIBLE}"""
+    for c in _FEATURES
+)
+
+SCALED_FEATURES_SQL = (
+    "SELECT o.obj_id, ["
+    + ", ".join(f'CASE WHEN s."{c}" = 0 THEN 0.0 ELSE CAST(o."{c}" AS DOUBLE) / s."{c}" END' for c in _FEATURES)
+    + "] AS scaled\nFROM (SELECT * FROM sky_objects WHERE "
+    + _ELIGIBLE
+    + ") o, (SELECT "
+    + ", ".join(f'stddev_samp(CAST("{c}" AS DOUBLE)) AS "{c}"' for c in _FEATURES)
+    + " FROM sky_objects WHERE "
+    + _ELIGIBLE
+    + ") s"
+)
+
+KEYED_SPLIT_SQL = """
+SELECT obj_id,
+       CAST(('0x' || substr(md5('12345:' || CAST(obj_id AS VARCHAR)), 1, 8)) AS UBIGINT) / 4294967296.0 >= 0.8 AS is_test
+FROM sky_objects"""
+
+EXACT_AUC_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{m}' AS feature,
+       (sum(CASE WHEN pos THEN r END) - P * (P + 1) / 2.0) / (P * (n - P)) AS auc
+FROM (SELECT type = 'STAR' AS pos,
+             rank() OVER (ORDER BY "{m}") + (count(*) OVER (PARTITION BY "{m}") - 1) / 2.0 AS r,
+             count(*) FILTER (WHERE type = 'STAR') OVER () AS P, count(*) OVER () AS n
+      FROM sky_objects WHERE {_ELIGIBLE})
+GROUP BY P, n"""
+    for m in MEASURES
+)
+
+FLAGGED_OBJECTS_SQL = (
+    "SELECT obj_id, len(bad) = 0 AS valid, bad AS bad_columns FROM (SELECT obj_id, list_filter(["
+    + ", ".join(
+        [f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in ("run", "camcol")]
+        + [f"""CASE WHEN "{m}" IS NULL OR isnan("{m}") THEN '{m}' END""" for m in MEASURES]
+        + ["CASE WHEN type IS NULL THEN 'type' END"]
+    )
+    + "], lambda x: x IS NOT NULL) AS bad FROM sky_objects)"
+)
+
+FEATURE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"""SELECT type, '{m}' AS feature, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
+FROM (SELECT type, CASE WHEN NOT isnan("{m}") THEN "{m}" END AS v FROM sky_objects WHERE type IS NOT NULL) GROUP BY type"""
+    for m in MEASURES
+)

@@ -280,3 +280,62 @@ def word_count_incremental(
         create_count_table(spark, table_root, word_counts(lines.where(F.col("loaded_at") < cut)))
     increment = word_counts(lines.where(F.col("loaded_at") >= cut))
     return merge_increment(spark, table_root, increment, f"text_lines loaded_at >= {cutoff}")
+
+
+# --------------------------------------------------------------------- reference SQL (DuckDB)
+# The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
+
+_WS_TOKENS = r"regexp_extract_all(value, '[^ \t\n\r\f]+')"
+_SP_TOKENS = r"string_split(regexp_replace(value, '\r$', ''), ' ')"
+
+WHITESPACE_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_WS_TOKENS}) AS word FROM text_lines) GROUP BY word"""
+
+SPACE_WORD_COUNTS_SQL = f"""
+SELECT word, count(*) AS count FROM (SELECT unnest({_SP_TOKENS}) AS word FROM text_lines) GROUP BY word"""
+
+TOP_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({WHITESPACE_WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 50"""
+
+TOP_SPACE_WORDS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+FROM ({SPACE_WORD_COUNTS_SQL}) ORDER BY count DESC, word LIMIT 50"""
+
+SINGLETON_WORDS_SQL = f"SELECT word FROM ({WHITESPACE_WORD_COUNTS_SQL}) WHERE count = 1"
+
+WORD_COUNTS_PER_FILE_SQL = f"""
+SELECT file_id, word, count(*) AS count
+FROM (SELECT file_id, unnest({_WS_TOKENS}) AS word FROM text_lines) GROUP BY file_id, word"""
+
+DOCUMENT_FREQUENCY_SQL = f"""
+SELECT word, count(DISTINCT file_id) AS n_files
+FROM (SELECT file_id, unnest({_WS_TOKENS}) AS word FROM text_lines) GROUP BY word"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT file_id, rank, word, count FROM (
+  SELECT file_id, CAST(row_number() OVER (PARTITION BY file_id ORDER BY count DESC, word) AS INTEGER) AS rank,
+         word, count
+  FROM ({WORD_COUNTS_PER_FILE_SQL}))
+WHERE rank <= 10"""
+
+MODE_DIFFERENCES_SQL = f"""
+SELECT coalesce(w.word, s.word) AS word, coalesce(w.count, 0) AS count_whitespace, coalesce(s.count, 0) AS count_space
+FROM ({WHITESPACE_WORD_COUNTS_SQL}) w FULL OUTER JOIN ({SPACE_WORD_COUNTS_SQL}) s ON w.word = s.word
+WHERE coalesce(w.count, 0) <> coalesce(s.count, 0)"""
+
+DISTINCT_LINE_COUNTS_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest({_WS_TOKENS}) AS word FROM (SELECT DISTINCT file_id, line_no, value FROM text_lines))
+GROUP BY word"""
+
+TOKENS_WHITESPACE_SQL = f"""
+SELECT file_id, line_no, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT file_id, line_no, {_WS_TOKENS} AS t FROM text_lines)"""
+
+TOKENS_SPACE_SQL = f"""
+SELECT file_id, line_no, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS token
+FROM (SELECT file_id, line_no, {_SP_TOKENS} AS t FROM text_lines)"""
+
+NON_BLANK_LINES_SQL = r"""
+SELECT file_id, line_no, value FROM text_lines WHERE regexp_matches(value, '[^ \t\n\x0B\f\r]')"""

@@ -55,27 +55,17 @@ def ranked_top_k(df: DataFrame, k: int, order: Sequence[Column], rank: str = "ra
 
 
 def top_k_per_group(
-    df: DataFrame,
-    group: Sequence[str],
-    k: int,
-    order: Sequence[Column],
-    spread_by: str,
-    rank: str = "rank",
-    fanout: int = 64,
+    df: DataFrame, group: Sequence[str], k: int, order: Sequence[Column], rank: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group in ``order``, numbered from 1.
 
-    Two rounds keep a large group from landing in one task: first the best k rows of each
-    (group, hash bucket of ``spread_by``) part, then the best k of those at most ``fanout * k``
-    candidates per group.  The result is exact, because a group's top k is contained in the
-    union of its parts' top k.
+    A ``row_number() <= k`` filter over a window is planned as a partial ``WindowGroupLimit``
+    before the shuffle and a final one after it: each task forwards at most k rows per group,
+    so a group that holds a large share of the rows still reaches its final task as at most
+    k rows per map task.
     """
-    keys = [F.col(c) for c in group]
-    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(fanout))
-    part_rank = F.row_number().over(Window.partitionBy(*keys, bucket).orderBy(*order))
-    candidates = df.withColumn("_part_rank", part_rank).where(F.col("_part_rank") <= k).drop("_part_rank")
-    final_rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return candidates.withColumn(rank, final_rank).where(F.col(rank) <= k)
+    ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*[F.col(c) for c in group]).orderBy(*order)))
+    return ranked.where(F.col(rank) <= k)
 
 
 def unpivot_struct(columns: Sequence[str], name: str = "feature", value: str = "value") -> Column:

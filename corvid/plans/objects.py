@@ -196,8 +196,16 @@ def feature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 # The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
 
 _FEATURES = ("run", "camcol", *MEASURES)
+
+
+def _sql_nan(m: str) -> str:
+    # Tested on the value's text, because DuckDB may fold isnan() to false from Parquet
+    # column statistics that leave NaN out.
+    return f"""lower(CAST("{m}" AS VARCHAR)) LIKE '%nan'"""
+
+
 _ELIGIBLE = "type IS NOT NULL AND run IS NOT NULL AND camcol IS NOT NULL AND " + " AND ".join(
-    f'"{m}" IS NOT NULL AND NOT isnan("{m}")' for m in MEASURES
+    f'"{m}" IS NOT NULL AND NOT {_sql_nan(m)}' for m in MEASURES
 )
 
 LABEL_COUNTS_SQL = """
@@ -251,7 +259,7 @@ FLAGGED_OBJECTS_SQL = (
     "SELECT obj_id, len(bad) = 0 AS valid, bad AS bad_columns FROM (SELECT obj_id, list_filter(["
     + ", ".join(
         [f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in ("run", "camcol")]
-        + [f"""CASE WHEN "{m}" IS NULL OR isnan("{m}") THEN '{m}' END""" for m in MEASURES]
+        + [f"""CASE WHEN "{m}" IS NULL OR {_sql_nan(m)} THEN '{m}' END""" for m in MEASURES]
         + ["CASE WHEN type IS NULL THEN 'type' END"]
     )
     + "], lambda x: x IS NOT NULL) AS bad FROM sky_objects)"
@@ -259,6 +267,6 @@ FLAGGED_OBJECTS_SQL = (
 
 FEATURE_SUMMARY_SQL = "\nUNION ALL\n".join(
     f"""SELECT type, '{m}' AS feature, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min, max(v) AS max
-FROM (SELECT type, CASE WHEN NOT isnan("{m}") THEN "{m}" END AS v FROM sky_objects WHERE type IS NOT NULL) GROUP BY type"""
+FROM (SELECT type, CASE WHEN NOT {_sql_nan(m)} THEN "{m}" END AS v FROM sky_objects WHERE type IS NOT NULL) GROUP BY type"""
     for m in MEASURES
 )

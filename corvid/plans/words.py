@@ -91,7 +91,7 @@ def top_words(counts: DataFrame, k: int = 50) -> DataFrame:
 
 def top_words_per_file(per_file: DataFrame, k: int = 10) -> DataFrame:
     """file_id, rank, word, count: each file's k most frequent words."""
-    ranked = top_k_per_group(per_file, ["file_id"], k, [F.col("count").desc(), F.col("word").asc()], spread_by="word")
+    ranked = top_k_per_group(per_file, ["file_id"], k, [F.col("count").desc(), F.col("word").asc()])
     return ranked.select("file_id", F.col("rank").cast("int"), "word", "count")
 
 

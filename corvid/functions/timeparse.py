@@ -61,6 +61,14 @@ def hour_utc(instant) -> Column:
     return (F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
 
 
+def wall_clock_hour(timestamp_ntz) -> Column:
+    """Hour of day of a zoneless timestamp, whose wall clock is taken as UTC.
+
+    A ``timestamp_ntz`` stores the wall clock itself, so ``hour`` reads it without any zone.
+    """
+    return F.hour(_col(timestamp_ntz))
+
+
 def date_utc(instant) -> Column:
     """UTC calendar date of an instant."""
     micros = F.unix_micros(_col(instant))

@@ -42,3 +42,12 @@ def space_tokens(text) -> Column:
 def is_blank(text) -> Column:
     """True when the line is empty or holds only space, tab, LF, VT, FF and CR."""
     return ~_col(text).rlike(NON_BLANK)
+
+
+def multiline_space_tokens(text) -> Column:
+    """Space-mode tokens of a multi-line text: line ends (CR LF, CR, LF) break tokens like a space.
+
+    One final line end is dropped first, as a line reader would not produce a token after it.
+    """
+    body = F.regexp_replace(_col(text), r"(?:\r\n|\r|\n)\z", "")
+    return F.when(body == "", F.array(F.lit(""))).otherwise(F.split(body, r"\r\n|\r|\n| ", -1))

@@ -29,6 +29,11 @@ def count_by(df: DataFrame, *keys, name: str = "N") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def sum_by_key(df: DataFrame, key: str, value: str, name: str = "count") -> DataFrame:
+    """Sum of ``value`` per ``key``, combined partially before the shuffle (a combiner)."""
+    return df.groupBy(key).agg(F.sum(value).alias(name))
+
+
 def busiest_first(df: DataFrame, count: str = "N", key: str = "hour") -> DataFrame:
     """Order by count descending, then key ascending with null first."""
     return df.orderBy(F.col(count).desc(), F.col(key).asc_nulls_first())

@@ -76,6 +76,17 @@ def random_test_flag(df: DataFrame, weights: Sequence[float], seed: int) -> Data
     return train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
 
 
+def decode_label(index, labels: Sequence[str], lower: bool = True) -> Column:
+    """Class name of a label index, in the order a fitted indexer holds (``StringIndexerModel.labels``).
+
+    Decoding with the fitted order, rather than fixed names, stays right when the class
+    frequencies, and so the indices, change.
+    """
+    idx = F.col(index) if isinstance(index, str) else index
+    names = F.array(*[F.lit(x.lower() if lower else x) for x in labels])
+    return F.element_at(names, idx.cast("int") + 1)
+
+
 def label_indexer(label: str = LABEL) -> StringIndexer:
     return StringIndexer(
         inputCol=label, outputCol=INDEXED_LABEL, stringOrderType="frequencyDesc", handleInvalid="error"

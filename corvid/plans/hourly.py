@@ -277,3 +277,22 @@ WHERE rn = 1"""
 CALLS_PER_CLOCK_HOUR_SQL = f"""
 SELECT CAST(date_trunc('hour', {_CALL_TIME}) AS TIMESTAMP) AS window_start, count(*) AS N
 FROM dispatch_calls WHERE cdatetime IS NOT NULL GROUP BY 1"""
+
+
+# ------------------------------------------------------------- zoneless timestamps (events table)
+
+def wall_clock_hour_histogram(df: DataFrame, timestamp_ntz: str) -> DataFrame:
+    """hour, N of a zoneless timestamp column, its wall clock taken as UTC, busiest first."""
+    from corvid.functions.timeparse import wall_clock_hour
+
+    return busiest_first(count_by(df.select(wall_clock_hour(timestamp_ntz).alias("hour")), "hour"))
+
+
+def hourly_counts_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per hour of their zoneless timestamp ``ts``, busiest first."""
+    events = spark.read.parquet(table_path(tables_dir, "events")).select("ts")
+    return wall_clock_hour_histogram(events, "ts")
+
+
+EVENT_HOUR_HISTOGRAM_SQL = """
+SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS N FROM events GROUP BY 1 ORDER BY N DESC, hour ASC NULLS FIRST"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.records import REASONS, reason_message, record_struct
 from corvid.functions.timeparse import hour_utc
+from corvid.operators.features import decode_label
 from corvid.sources.models import StoredModel, load_model
 from corvid.sources.tables import MEASURES, read_table
 
@@ -38,8 +39,7 @@ def score_parsed(parsed: DataFrame, model: StoredModel, keep=("req_id", "receive
     """keep columns, prediction (lower-case class name) and error for parsed requests."""
     inputs = parsed.select(*keep, "valid", "reason", *[_feature_value(f, model).alias(f) for f in model.features])
     scored = model.classifier.transform(model.preparation.transform(inputs))
-    names = F.array(*[F.lit(label.lower()) for label in model.labels])
-    predicted = F.element_at(names, F.col("prediction").cast("int") + 1)
+    predicted = decode_label("prediction", model.labels)
     return scored.select(
         *keep,
         F.when(F.col("valid"), predicted).alias("prediction"),

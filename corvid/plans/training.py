@@ -31,6 +31,7 @@ from corvid.operators.features import (
     KEY,
     LABEL,
     SCALED,
+    decode_label,
     eligible,
     feature_names,
     keyed_test_flag,
@@ -38,7 +39,7 @@ from corvid.operators.features import (
 )
 from corvid.session import fresh_dir
 from corvid.sources import storage
-from corvid.sources.models import load_model, read_json, save_model, write_json
+from corvid.sources.models import load_model, read_json, save_model, write_json, write_report
 from corvid.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -189,7 +190,7 @@ def select_models(
     report = spark.createDataFrame(
         report_rows, "model string, max_depth int, max_bins int, params map<string,string>, auc double"
     )
-    report.write.mode("overwrite" if overwrite else "errorifexists").json(f"{output}/report")
+    write_report(report, f"{output}/report", overwrite)
     storage.write_text(spark, f"{output}/_COMPLETE", "", overwrite=True)
     return Selection(output, spark.read.schema(report.schema).json(f"{output}/report"), models, prep)
 
@@ -243,11 +244,10 @@ def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for family in ("dt", "rf"):
         stored = load_model(spark, selection.root, family)
         test = prepared_rows(objects, stored.preparation, 12345, 0.2).where(F.col("is_test"))
-        names = F.array(*[F.lit(x) for x in stored.labels])
         scored = stored.classifier.transform(test).select(
             F.lit(family).alias("model"),
             F.col(LABEL).alias("label"),
-            F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted"),
+            decode_label("prediction", stored.labels, lower=False).alias("predicted"),
         )
         parts.append(scored)
     union = parts[0]

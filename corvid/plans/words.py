@@ -174,6 +174,21 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_lines")
 
 
+def multiline_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """word, count of space-mode tokens of a multi-line text column (line ends break tokens)."""
+    from corvid.functions.tokens import multiline_space_tokens
+
+    words = spread(docs.select(text)).select(F.explode(multiline_space_tokens(F.col(text))).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def word_count_documents_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space-mode word counts of the documents' multi-line text."""
+    from corvid.sources.tables import table_path
+
+    return multiline_word_counts(spark.read.parquet(table_path(tables_dir, "documents")).select("text"))
+
+
 def word_count_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     from corvid.sources.tables import table_path
 
@@ -339,3 +354,8 @@ FROM (SELECT file_id, line_no, {_SP_TOKENS} AS t FROM text_lines)"""
 
 NON_BLANK_LINES_SQL = r"""
 SELECT file_id, line_no, value FROM text_lines WHERE regexp_matches(value, '[^ \t\n\x0B\f\r]')"""
+
+MULTILINE_SPACE_WORD_COUNTS_SQL = r"""
+SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split_regex(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n| ')) AS word FROM documents)
+GROUP BY word"""

@@ -34,6 +34,12 @@ def save_model(model, path: str, overwrite: bool = False) -> None:
     writer.save(path)
 
 
+def write_report(report, path: str, overwrite: bool = False) -> None:
+    """Write a model report (model, parameters, AUC) as JSON lines through Spark, so it reaches
+    the same distributed storage as the models."""
+    report.write.mode("overwrite" if overwrite else "errorifexists").json(path)
+
+
 def write_json(spark: SparkSession, path: str, value, overwrite: bool = False) -> None:
     storage.write_text(spark, path, json.dumps(value, indent=4, sort_keys=False), overwrite=overwrite)
 

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("text_lines", "count_lines", "sky_objects", "scoring_requests", "incident_docs", "dispatch_calls")
+TABLES = ("text_lines", "count_lines", "sky_objects", "scoring_requests", "incident_docs", "dispatch_calls", "events", "documents")
 
 
 def data_dir() -> str:

@@ -22,6 +22,8 @@ CASES = [
     (hourly.busiest_hour_per_district_table, hourly.BUSIEST_HOUR_PER_DISTRICT_SQL),
     (jobs.hourly_counts_stream, hourly.CALL_HOUR_HISTOGRAM_SQL),
     (jobs.calls_per_clock_hour_stream, hourly.CALLS_PER_CLOCK_HOUR_SQL),
+    (hourly.hourly_counts_events, hourly.EVENT_HOUR_HISTOGRAM_SQL),
+    (words.word_count_documents_space, words.MULTILINE_SPACE_WORD_COUNTS_SQL),
     (words.word_count_whitespace, words.WHITESPACE_WORD_COUNTS_SQL),
     (words.word_count_space, words.SPACE_WORD_COUNTS_SQL),
     (words.counts_tsv_roundtrip, words.WHITESPACE_WORD_COUNTS_SQL),
@@ -56,7 +58,7 @@ CASES = [
     (scoring.repeated_requests_table, scoring.REPEATED_REQUESTS_SQL),
 ]
 
-ORDERED = {hourly.hourly_counts_from_strings, hourly.hourly_counts_document_shape, hourly.hourly_counts_distinct_docs,
+ORDERED = {hourly.hourly_counts_events, hourly.hourly_counts_from_strings, hourly.hourly_counts_document_shape, hourly.hourly_counts_distinct_docs,
            hourly.hourly_counts_typed, jobs.hourly_counts_stream}
 
 

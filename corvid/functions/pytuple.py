@@ -14,7 +14,7 @@ escape, the usual case, skip the per-character path entirely.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Characters Python's repr prints as an escape: unprintable (categories C, Z) except space.
@@ -105,7 +105,8 @@ def parse_tuple_line(value) -> Column:
 
     ``valid`` is false for anything that is not a tuple of a string literal and a non-negative
     integer as Python prints it (truncated lines, stripped quotes, bad escapes, counts that do not
-    fit 64 bits); word and count are then null.
+    fit 64 bits); word and count are then null.  One expression, for use on small inputs; for
+    tables use :func:`with_tuple_fields`.
     """
     line = _col(value)
     matches = line.rlike(TUPLE_LINE)
@@ -119,3 +120,27 @@ def parse_tuple_line(value) -> Column:
         F.when(valid, _decode_body(body)).alias("word"),
         F.when(valid, count).alias("count"),
     )
+
+
+def with_tuple_fields(df: DataFrame, line: str) -> DataFrame:
+    """Adds ``valid``, ``word`` and ``count`` parsed from the cleaned tuple line in ``line``.
+
+    Validity is one match of the whole-line pattern; the literal and the count are then cut out
+    with string functions (the count follows the last ", ").  Each step is its own projection, so
+    expressions stay small enough for code generation and a later filter on ``valid`` pulls only
+    the line pattern down to the scan, not the decoding.
+    """
+    keep = [F.col(f"`{c}`") for c in df.columns]
+    text = F.col(f"`{line}`")
+    cut = df.select(*keep, text.rlike(TUPLE_LINE).alias("__ok"), F.substring(text, F.lit(2), F.length(text) - 2).alias("__inner"))
+    counted = cut.select(*keep, "__ok", "__inner", F.substring_index("__inner", ", ", -1).alias("__count_text"))
+    literal = F.substring(F.col("__inner"), F.lit(1), F.length("__inner") - F.length("__count_text") - 2)
+    split = counted.select(*keep, "__ok", literal.alias("__literal"), F.col("__count_text").try_cast("long").alias("__count"))
+    valid = F.col("__ok") & F.col("__count").isNotNull()
+    body = F.substring(F.col("__literal"), F.lit(2), F.length("__literal") - 2)
+    return split.select(
+        *keep,
+        valid.alias("valid"),
+        F.when(valid, _decode_body(body)).alias("word"),
+        F.when(valid, F.col("__count")).alias("count"),
+    )

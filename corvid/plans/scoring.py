@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.records import REASONS, reason_message, record_struct
+from corvid.functions.records import REASONS, reason_message, with_record_fields
 from corvid.functions.timeparse import hour_utc
+from corvid.operators.aggregate import spread
 from corvid.operators.features import decode_label
 from corvid.sources.models import StoredModel, load_model
 from corvid.sources.tables import MEASURES, read_table
@@ -24,9 +25,7 @@ PLACEHOLDER = 0.0
 
 def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``reason``, ``valid`` and the ten measures as float (null unless a finite number)."""
-    return requests.withColumn("_record", record_struct(F.col(body), MEASURES)).select(
-        *requests.columns, "_record.reason", *[F.col(f"_record.`{m}`").alias(m) for m in MEASURES], "_record.valid"
-    )
+    return with_record_fields(requests, body, MEASURES)
 
 
 def _feature_value(name: str, model: StoredModel) -> Column:
@@ -78,6 +77,10 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------- jobs over a tables dir
 
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread(read_table(spark, tables_dir, "scoring_requests"))
+
+
 def _store(spark: SparkSession, tables_dir: str) -> str:
     from corvid.plans.training import model_store
 
@@ -87,16 +90,16 @@ def _store(spark: SparkSession, tables_dir: str) -> str:
 def score_requests_batch(spark: SparkSession, tables_dir: str, model_root: str | None = None, family: str = "rf") -> DataFrame:
     """Scores the scoring_requests table with the store at ``model_root`` (its rf model by default)."""
     root = model_root or _store(spark, tables_dir)
-    return score_requests(read_table(spark, tables_dir, "scoring_requests"), load_model(spark, root, family))
+    return score_requests(_requests(spark, tables_dir), load_model(spark, root, family))
 
 
 def parse_scoring_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = parse_requests(read_table(spark, tables_dir, "scoring_requests"))
+    parsed = parse_requests(_requests(spark, tables_dir))
     return parsed.select("req_id", "received_at", *[F.col(m).cast("float") for m in MEASURES], "valid")
 
 
 def scoring_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return error_summary(read_table(spark, tables_dir, "scoring_requests"))
+    return error_summary(_requests(spark, tables_dir))
 
 
 def predicted_class_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

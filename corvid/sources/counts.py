@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.pytuple import clean_tuple_line, parse_tuple_line, python_tuple_line
+from corvid.functions.pytuple import clean_tuple_line, python_tuple_line, with_tuple_fields
 
 _TSV_LINE = r"^(.*)\t(0|[1-9][0-9]*)$"
 
@@ -45,15 +45,9 @@ def write_counts_tuples(counts: DataFrame, path: str, word: str = "word", count:
 
 def parse_count_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Cleans, skips blank lines and parses tuple lines: adds ``valid``, ``word``, ``count``."""
-    cleaned = lines.withColumn("_line", clean_tuple_line(F.col(value)))
-    kept = cleaned.where(F.col("_line") != "")
-    parsed = kept.withColumn("_t", parse_tuple_line(F.col("_line")))
-    return parsed.select(
-        *lines.columns,
-        F.col("_t.valid").alias("valid"),
-        F.col("_t.word").alias("word"),
-        F.col("_t.count").alias("count"),
-    )
+    cleaned = lines.select(*[F.col(f"`{c}`") for c in lines.columns], clean_tuple_line(F.col(value)).alias("_line"))
+    parsed = with_tuple_fields(cleaned.where(F.col("_line") != ""), "_line")
+    return parsed.select(*[F.col(f"`{c}`") for c in lines.columns], "valid", "word", "count")
 
 
 def read_count_tuples(spark: SparkSession, path: str) -> DataFrame:

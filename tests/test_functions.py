@@ -179,3 +179,26 @@ def test_valid_request_values_are_narrowed_to_float(spark):
 
     assert r["i"] == struct.unpack("f", struct.pack("f", 0.1))[0]
     assert r["q_r"] == 7.0
+
+
+def test_staged_request_parser_agrees_with_python_json(spark):
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(BODIES)], "id int, body string")
+    got = records.with_record_fields(df, "body", MEASURES).orderBy("id").collect()
+    for row in got:
+        assert row.reason == _python_reason(row.body), row.body[:80]
+        assert row.valid == (row.reason == "ok")
+        if row.valid:
+            assert all(row[m] is not None for m in MEASURES)
+
+
+def test_staged_tuple_parser_agrees_with_the_single_expression(spark):
+    # made-up lines: valid ones in both quote styles, and broken ones
+    lines = [repr((w, i)) for i, w in enumerate(ODD_WORDS)] + [
+        "('a', 01)", "('a,' 1)", "a, 1", "('a', -1)", "('a\\\\q', 1)", "('a', 1", "(a, 1)", "('a', 99999999999999999999)",
+        "('a', 5), ('b', 6)", "('', 0)", "(\"\", 3)", "()", "(", "('x', )",
+    ]
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "id int, line string")
+    staged = {r.id: (r.valid, r.word, r["count"]) for r in pytuple.with_tuple_fields(df, "line").collect()}
+    single = df.select("id", pytuple.parse_tuple_line("line").alias("p")).collect()
+    for r in single:
+        assert staged[r.id] == (r.p["valid"], r.p["word"], r.p["count"]), lines[r.id]

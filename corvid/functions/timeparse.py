@@ -18,7 +18,8 @@ _TEXT_TIME = (
     r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?)?$"
 )
 _EPOCH_MILLIS = r"^\d{1,15}$"
-_SURROUNDING_SPACE = r"^\s+|\s+$"
+# White space trimmed around a text time: space, tab, LF, vertical tab, form feed, CR.
+_WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def _col(c) -> Column:
@@ -32,19 +33,27 @@ def parse_text_instant(text) -> Column:
     ``HH:mm:ss`` with an optional fraction and an optional ``Z`` or ``+hh:mm``/``-hh:mm`` zone (no
     zone means UTC); a bare ``yyyy-MM-dd`` (midnight UTC); or digits only, read as epoch
     milliseconds.  Impossible dates and times, and any other text, give null.
+
+    One match of the full pattern validates the text; the parts then sit at fixed positions and
+    are cut out with string functions, and the strict parser rejects impossible dates.
     """
-    s = F.regexp_replace(_col(text), _SURROUNDING_SPACE, "")
-    date = F.regexp_extract(s, _TEXT_TIME, 1)
-    clock = F.regexp_extract(s, _TEXT_TIME, 2)
-    fraction = F.regexp_extract(s, _TEXT_TIME, 3)
-    zone = F.regexp_extract(s, _TEXT_TIME, 4)
+    s = F.trim(_col(text), F.lit(_WHITE_SPACE))
+    n = F.length(s)
+    has_clock = n > 10
+    rest = s.substr(F.lit(20), n)
+    fraction = F.regexp_extract(rest, r"^\.(\d+)", 1)
+    zone = (
+        F.when(s.endswith("Z"), F.lit("Z"))
+        .when(has_clock & F.substring(s, -6, 1).isin("+", "-"), F.substring(s, -6, 6))
+        .otherwise(F.lit("Z"))
+    )
     canonical = F.concat(
-        date,
+        F.substring(s, 1, 10),
         F.lit(" "),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
+        F.when(has_clock, F.substring(s, 12, 8)).otherwise(F.lit("00:00:00")),
         F.lit("."),
         F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
+        zone,
     )
     from_text = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     from_millis = F.timestamp_millis(s.cast("long"))

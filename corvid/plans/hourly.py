@@ -91,7 +91,7 @@ def incident_district_hours(docs: DataFrame) -> DataFrame:
 
 def normalised_offense(offense: str = "offense"):
     """Offense name trimmed of surrounding white space and upper-cased."""
-    return F.upper(F.regexp_replace(F.col(offense), r"^\s+|\s+$", ""))
+    return F.upper(F.trim(F.col(offense), F.lit(" \t\n\x0b\f\r")))
 
 
 def incident_offense_hours(docs: DataFrame) -> DataFrame:

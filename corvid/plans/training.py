@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -86,14 +87,22 @@ class TreeResult:
 
 
 def split_70_30(objects: DataFrame, seed: int = 123) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Training and test parts of the eligible rows: ``randomSplit([0.7, 0.3], seed)``.
+
+    The eligible rows are persisted, so every use of the two parts sees one and the same split.
+    """
     features = feature_names(objects.schema)
-    rows = eligible(objects, features).select(KEY, LABEL, *features)
+    rows = eligible(objects, features).select(KEY, LABEL, *features).persist(StorageLevel.MEMORY_AND_DISK)
     train, test = rows.randomSplit([0.7, 0.3], seed=seed)
     return train, test, features
 
 
 def train_evaluate(objects: DataFrame, seed: int = 123) -> TreeResult:
-    """One default decision tree on a seeded random 70/30 split, evaluated by test AUC."""
+    """One default decision tree on a seeded random 70/30 split, evaluated by test AUC.
+
+    The eligible rows are persisted once: fitting the label order and the scaler, growing the
+    tree, evaluating and counting all read them.
+    """
     train, test, features = split_70_30(objects, seed)
     tree = DecisionTreeClassifier(labelCol=INDEXED_LABEL, featuresCol=SCALED, seed=seed)
     model = Pipeline(stages=[*preparation(features).getStages(), tree]).fit(train)
@@ -162,8 +171,8 @@ def select_models(
     write_json(spark, f"{output}/feature_defaults.json", {f: m[0] for f, m in zip(features, medians)}, overwrite)
 
     evaluator = auc_evaluator()
-    report_rows, models = [], {}
-    for family in families:
+
+    def tune(family: str):
         est = estimator(family, seed)
         grid = ParamGridBuilder().addGrid(est.maxDepth, list(depths)).addGrid(est.maxBins, list(bins)).build()
         tvs = TrainValidationSplit(
@@ -180,11 +189,15 @@ def select_models(
             for pm, m in zip(grid, tuned.validationMetrics)
         ]
         write_json(spark, f"{output}/{family}/tuning.json", tuning, overwrite)
-        report_rows.append(
-            (family, int(params["maxDepth"]), int(params["maxBins"]), {k: _param_text(v) for k, v in params.items()}, auc)
-        )
-        models[family] = best
         log.warning("model selection: %s depth=%s bins=%s test auc=%.4f", family, params["maxDepth"], params["maxBins"], auc)
+        row = (family, int(params["maxDepth"]), int(params["maxBins"]), {k: _param_text(v) for k, v in params.items()}, auc)
+        return row, best
+
+    # The families are independent: their tuning jobs run side by side on the shared session.
+    with ThreadPoolExecutor(max_workers=len(families)) as pool:
+        results = list(pool.map(tune, families))
+    report_rows = [row for row, _ in results]
+    models = {family: best for family, (_, best) in zip(families, results)}
     prepared.unpersist()
 
     report = spark.createDataFrame(

@@ -26,7 +26,7 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_text_instant(text) -> Column:
+def parse_text_instant(text, formats=(), strict: bool = False) -> Column:
     """Text time to a UTC instant, null where it cannot be read.
 
     Accepted after trimming surrounding white space: ``yyyy-MM-dd`` then ``T`` or one space then
@@ -34,6 +34,10 @@ def parse_text_instant(text) -> Column:
     zone means UTC); a bare ``yyyy-MM-dd`` (midnight UTC); or digits only, read as epoch
     milliseconds.  Impossible dates and times, and any other text, give null.
 
+    ``formats`` are further datetime patterns tried in order when none of the above applies; a
+    pattern without a zone field is read in the session time zone.  With ``strict``, a present
+    time that cannot be read fails the job instead of giving null.
+
     One match of the full pattern validates the text; the parts then sit at fixed positions and
     are cut out with string functions, and the strict parser rejects impossible dates.
     """
@@ -57,11 +61,13 @@ def parse_text_instant(text) -> Column:
     )
     from_text = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
     from_millis = F.timestamp_millis(s.cast("long"))
-    return (
-        F.when(s.rlike(_TEXT_TIME), from_text)
-        .when(s.rlike(_EPOCH_MILLIS), from_millis)
-        .otherwise(F.lit(None).cast("timestamp"))
-    )
+    others = [F.try_to_timestamp(s, F.lit(f)) for f in formats]
+    fallback = F.coalesce(*others) if others else F.lit(None).cast("timestamp")
+    instant = F.when(s.rlike(_TEXT_TIME), from_text).when(s.rlike(_EPOCH_MILLIS), from_millis).otherwise(fallback)
+    if not strict:
+        return instant
+    failure = F.raise_error(F.concat(F.lit("unreadable time: "), _col(text)))
+    return F.when(_col(text).isNotNull() & instant.isNull(), failure.cast("timestamp")).otherwise(instant)
 
 
 def hour_utc(instant) -> Column:

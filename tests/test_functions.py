@@ -202,3 +202,17 @@ def test_staged_tuple_parser_agrees_with_the_single_expression(spark):
     single = df.select("id", pytuple.parse_tuple_line("line").alias("p")).collect()
     for r in single:
         assert staged[r.id] == (r.p["valid"], r.p["word"], r.p["count"]), lines[r.id]
+
+
+def test_strict_mode_fails_on_an_unreadable_time(spark):
+    df = spark.createDataFrame([("2024-01-01T00:00:00Z",), (None,), ("junk",)], "t string")
+    lenient = df.select(timeparse.parse_text_instant("t").alias("ts")).collect()
+    assert [r.ts is None for r in lenient] == [False, True, True]
+    with pytest.raises(Exception, match="unreadable time: junk"):
+        df.select(timeparse.parse_text_instant("t", strict=True).alias("ts")).collect()
+
+
+def test_extra_formats_are_tried_after_the_standard_ones(spark):
+    df = spark.createDataFrame([("01/02/2024 10:30 +0000",), ("2024-01-01T05:00:00Z",)], "t string")
+    hours = df.select(timeparse.hour_utc(timeparse.parse_text_instant("t", formats=["MM/dd/yyyy HH:mm Z"])).alias("h"))
+    assert [r.h for r in hours.collect()] == [10, 5]

@@ -72,7 +72,7 @@ def top_words_from_count_files(spark: SparkSession, tables_dir: str) -> DataFram
     return top_words_from_counts(spark, read_table(spark, tables_dir, "count_lines"), folder)
 
 
-# --------------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------- the same results in DuckDB SQL
 # The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
 
 _ESC = r"\\(?:[\\'\"tnr]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8})"

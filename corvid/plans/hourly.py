@@ -208,7 +208,7 @@ def busiest_hour_per_district_table(spark: SparkSession, tables_dir: str) -> Dat
     return busiest_hour_per_district(read_table(spark, tables_dir, "dispatch_calls"))
 
 
-# --------------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------- the same results in DuckDB SQL
 # The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
 
 _TRIMMED = r"regexp_replace(cdatetime, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')"

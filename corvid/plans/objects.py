@@ -192,7 +192,7 @@ def feature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_quantiles(_objects(spark, tables_dir))
 
 
-# --------------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------- the same results in DuckDB SQL
 # The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
 
 _FEATURES = ("run", "camcol", *MEASURES)

@@ -113,7 +113,7 @@ def repeated_requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = ["REASONS", "score_requests", "parse_requests", "error_summary", "outcome_by_hour", "repeated_requests"]
 
 
-# --------------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------- the same results in DuckDB SQL
 # The same result stated in DuckDB SQL over the table registered as a view, used by the tests.
 
 REPEATED_REQUESTS_SQL = """

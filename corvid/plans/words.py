@@ -297,7 +297,7 @@ def word_count_incremental(
     return merge_increment(spark, table_root, increment, f"text_lines loaded_at >= {cutoff}")
 
 
-# --------------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------------- the same results in DuckDB SQL
 # The same results stated in DuckDB SQL over the tables registered as views, used by the tests.
 
 _WS_TOKENS = r"regexp_extract_all(value, '[^ \t\n\r\f]+')"

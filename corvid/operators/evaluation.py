@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -89,7 +91,17 @@ def evaluator_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> fl
 
 
 def binned_auc(df: DataFrame, scores: Sequence[str], positive: Column, bins: int = 1000) -> DataFrame:
-    """feature, auc: the evaluator's AUC of each score column, the ROC curve thinned to ~bins points."""
-    base = df.select(F.when(positive, 1.0).otherwise(0.0).alias("_label"), *[F.col(c).cast("double").alias(c) for c in scores])
-    rows = [(c, evaluator_auc(base, c, "_label", bins)) for c in scores]
-    return df.sparkSession.createDataFrame(rows, "feature string, auc double")
+    """feature, auc: the evaluator's AUC of each score column, the ROC curve thinned to ~bins points.
+
+    The label and scores are persisted once and the per-column evaluations, each a distributed
+    sort of its own, run side by side.
+    """
+    base = df.select(
+        F.when(positive, 1.0).otherwise(0.0).alias("_label"), *[F.col(c).cast("double").alias(c) for c in scores]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=min(8, len(scores))) as pool:
+            aucs = list(pool.map(lambda c: evaluator_auc(base, c, "_label", bins), scores))
+    finally:
+        base.unpersist()
+    return df.sparkSession.createDataFrame(list(zip(scores, aucs)), "feature string, auc double")

@@ -72,7 +72,3 @@ def top_k_per_group(
     ranked = df.withColumn(rank, F.row_number().over(Window.partitionBy(*[F.col(c) for c in group]).orderBy(*order)))
     return ranked.where(F.col(rank) <= k)
 
-
-def unpivot_struct(columns: Sequence[str], name: str = "feature", value: str = "value") -> Column:
-    """array<struct<name, value>> of the given columns, to be exploded into long form."""
-    return F.array(*[F.struct(F.lit(c).alias(name), F.col(c).alias(value)) for c in columns])

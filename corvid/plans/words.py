@@ -12,12 +12,11 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.tokens import is_blank, space_tokens, whitespace_tokens, without_trailing_cr
+from corvid.functions.tokens import is_blank, space_tokens, whitespace_tokens
 from corvid.operators.aggregate import ranked_top_k, spread, top_k_per_group
 from corvid.session import fresh_dir
 from corvid.sources import storage
 from corvid.sources.counts import (
-    parse_count_lines,
     read_count_tuples,
     read_counts_tsv,
     write_counts_tsv,

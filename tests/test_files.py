@@ -16,8 +16,6 @@ def test_tsv_is_unquoted_byte_ordered_and_reads_back(spark, scratch):
     )
     folder = scratch("tsv")
     write_counts_tsv(counts.repartition(3), folder)
-    text = spark.read.text(folder).select("value", F.col("_metadata.file_name").alias("f")).collect()
-    ordered = [r.value for r in sorted(text, key=lambda r: r.f)] if False else None
     lines = [r.value for r in spark.read.text(folder).orderBy(F.col("_metadata.file_name")).collect()]
     words_in_files = [line.rsplit("\t", 1)[0] for line in lines]
     assert words_in_files == sorted(words_in_files, key=lambda w: w.encode("utf-8"))

@@ -25,6 +25,7 @@ from corvid.sources.models import load_model
 from corvid.sources.tables import DISPATCH_CALLS, SCORING_REQUESTS, TEXT_LINES, stream_path
 from corvid.streaming.sinks import (
     batch_folder,
+    change_log_writer,
     committed_batches,
     latest_version,
     read_change_log,
@@ -66,14 +67,22 @@ def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
 # ----------------------------------------------------------------------- calls per clock hour
 
 def start_calls_per_clock_hour(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    sink: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+    snapshot_every: int | None = 10,
 ) -> StreamingQuery:
     """Calls per UTC calendar hour; each batch logs the hours it changed with their new counts."""
     calls = _source(spark, source, DISPATCH_CALLS, max_files).where(F.col("cdatetime").isNotNull())
     counts = calls.select(hour_start_utc("cdatetime").alias("window_start")).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("N")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, sink, i))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        change_log_writer(sink, ["window_start"], "N", snapshot_every)
+    )
     return _start(writer, checkpoint, trigger)
 
 
@@ -92,11 +101,17 @@ def _word_counts_stream(spark: SparkSession, source: str, max_files: int | None)
 
 
 def start_word_counts(
-    spark: SparkSession, source: str, checkpoint: str, sink: str, trigger: dict | None = None, max_files: int | None = None
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    sink: str,
+    trigger: dict | None = None,
+    max_files: int | None = None,
+    snapshot_every: int | None = 10,
 ) -> StreamingQuery:
     """Whitespace word counts; each batch logs the words it changed with their new counts."""
     counts = _word_counts_stream(spark, source, max_files)
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, sink, i))
+    writer = counts.writeStream.outputMode("update").foreachBatch(change_log_writer(sink, ["word"], "count", snapshot_every))
     return _start(writer, checkpoint, trigger)
 
 

@@ -5,7 +5,9 @@
 * change log: each batch writes only the keys it updated, with their new values, to
   ``<sink>/batch_id=<n>``; the current table is the latest value per key.  Used for results that
   grow with the data (word counts, hourly windows), so a batch writes what changed, not the
-  whole table.
+  whole table.  Every few batches the current table is also written as a snapshot under
+  ``<sink>/_snapshots/upto=<n>`` (a hidden folder, skipped when the log is listed), so a reader
+  combines the latest snapshot with the batches after it instead of the whole log.
 
 A replayed batch overwrites its own folder; a batch that failed half-way leaves only
 uncommitted temporary files, which readers ignore.
@@ -56,7 +58,42 @@ def latest_version(spark: SparkSession, sink: str, schema: str | None = None) ->
     return spark.read.parquet(batch_folder(sink, ids[-1]))
 
 
-def read_change_log(spark: SparkSession, sink: str, keys: list[str], value: str) -> DataFrame:
-    """Latest value per key of a change log whose values never decrease."""
+def _snapshots(spark: SparkSession, sink: str) -> list[int]:
+    folder = f"{sink}/_snapshots"
+    return sorted(
+        int(name.split("=", 1)[1])
+        for name in storage.child_names(spark, folder)
+        if name.startswith("upto=") and storage.exists(spark, f"{folder}/{name}/_SUCCESS")
+    )
+
+
+def read_change_log(
+    spark: SparkSession, sink: str, keys: list[str], value: str, upto: int | None = None
+) -> DataFrame:
+    """Latest value per key of a change log whose values never decrease.
+
+    Reads the newest snapshot at or before ``upto`` (all batches when None) and only the logged
+    batches after it; the batch filter prunes the log's partitions.
+    """
+    snaps = [i for i in _snapshots(spark, sink) if upto is None or i <= upto]
     log = spark.read.parquet(sink)
+    if upto is not None:
+        log = log.where(F.col("batch_id") <= upto)
+    columns = [*keys, value]
+    if snaps:
+        log = log.where(F.col("batch_id") > snaps[-1]).select(*columns)
+        log = log.unionByName(spark.read.parquet(f"{sink}/_snapshots/upto={snaps[-1]}").select(*columns))
     return log.groupBy(*keys).agg(F.max(value).alias(value))
+
+
+def change_log_writer(sink: str, keys: list[str], value: str, snapshot_every: int | None = 10):
+    """foreachBatch function logging a batch's updated keys, with a snapshot every few batches."""
+
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        write_batch(updated, sink, batch_id)
+        if snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            spark = updated.sparkSession
+            current = read_change_log(spark, sink, keys, value, upto=batch_id)
+            current.write.mode("overwrite").parquet(f"{sink}/_snapshots/upto={batch_id}")
+
+    return handle

@@ -68,3 +68,16 @@ def test_top_words_stream_is_exact_after_many_batches(spark, sf001, scratch):
     got = [tuple(r) for r in jobs.read_top_words(spark, f"{base}/out").collect()]
     expected = [tuple(r) for r in words.top_words(words.word_counts(lines)).collect()]
     assert got == expected
+
+
+def test_word_counts_read_from_snapshots_and_the_log_after_them(spark, sf001, scratch):
+    base = scratch("word-snapshots")
+    lines = read_table(spark, sf001, "text_lines")
+    lines.repartition(5).write.parquet(f"{base}/in")
+    jobs.start_word_counts(spark, f"{base}/in", f"{base}/ckpt", f"{base}/out", max_files=1, snapshot_every=2).awaitTermination()
+    from corvid.sources import storage
+
+    assert sorted(storage.child_names(spark, f"{base}/out/_snapshots")) == ["upto=1", "upto=3"]
+    got = jobs.read_word_counts(spark, f"{base}/out")
+    expected = words.word_counts(lines)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

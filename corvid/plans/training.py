@@ -48,6 +48,9 @@ log = logging.getLogger(__name__)
 DEPTHS = (3, 10)
 BINS = (10, 30)
 
+# Fitted models shared by the jobs of one application, so that each is trained once.
+_STORES_LOCK = threading.Lock()
+
 
 def auc_evaluator(bins: int = 1000) -> BinaryClassificationEvaluator:
     return BinaryClassificationEvaluator(
@@ -114,14 +117,27 @@ def train_evaluate(objects: DataFrame, seed: int = 123) -> TreeResult:
     return TreeResult(model, predictions, n_train, n_test, auc)
 
 
+_TREES: dict[tuple[str, str], TreeResult] = {}
+
+
+def default_tree(spark: SparkSession, tables_dir: str) -> TreeResult:
+    """The default tree of a tables folder's sky objects, fitted once per application."""
+    key = (spark.sparkContext.applicationId, table_path(tables_dir, "sky_objects"))
+    with _STORES_LOCK:
+        if key not in _TREES:
+            _TREES[key] = train_evaluate(read_table(spark, tables_dir, "sky_objects"))
+        return _TREES[key]
+
+
 def tree_train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = train_evaluate(spark.read.parquet(table_path(tables_dir, "sky_objects")))
+    """n_train, n_test and held-out AUC of the default tree."""
+    r = default_tree(spark, tables_dir)
     return spark.createDataFrame([(r.n_train, r.n_test, float(r.auc))], "n_train bigint, n_test bigint, auc double")
 
 
 def prediction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five test predictions of the default tree, smallest obj_id first, with the true index."""
-    r = train_evaluate(read_table(spark, tables_dir, "sky_objects"))
+    r = default_tree(spark, tables_dir)
     return r.predictions.orderBy(KEY).limit(5).select(KEY, INDEXED_LABEL, "prediction")
 
 
@@ -209,7 +225,6 @@ def select_models(
 
 
 _STORES: dict[tuple[str, str], Selection] = {}
-_STORES_LOCK = threading.Lock()
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> Selection:

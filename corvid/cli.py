@@ -48,7 +48,7 @@ def _word_count(spark: SparkSession, args) -> None:
 def _select_models(spark: SparkSession, args) -> None:
     from corvid.plans import training
 
-    selection = training.select_models(spark, spark.read.parquet(args.input), args.output, overwrite=args.overwrite)
+    selection = training.run_model_selection(spark, args.input, args.output, overwrite=args.overwrite)
     for row in selection.report.collect():
         print(json.dumps({"model": row["model"], "max_depth": row["max_depth"], "max_bins": row["max_bins"], "auc": row["auc"]}))
 

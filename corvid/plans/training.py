@@ -117,6 +117,11 @@ def train_evaluate(objects: DataFrame, seed: int = 123) -> TreeResult:
     return TreeResult(model, predictions, n_train, n_test, auc)
 
 
+def run_tree(spark: SparkSession, input_path: str) -> TreeResult:
+    """The default-tree job over labelled objects stored at ``input_path`` (Parquet)."""
+    return train_evaluate(spark.read.parquet(input_path))
+
+
 _TREES: dict[tuple[str, str], TreeResult] = {}
 
 
@@ -224,6 +229,12 @@ def select_models(
     return Selection(output, spark.read.schema(report.schema).json(f"{output}/report"), models, prep)
 
 
+def run_model_selection(spark: SparkSession, input_path: str, output: str, overwrite: bool = False) -> Selection:
+    """The model-selection job over labelled objects stored at ``input_path`` (Parquet), saving
+    the preparation, the best models, their parameters and the report under ``output``."""
+    return select_models(spark, spark.read.parquet(input_path), output, overwrite=overwrite)
+
+
 _STORES: dict[tuple[str, str], Selection] = {}
 
 

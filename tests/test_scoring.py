@@ -69,3 +69,64 @@ def test_stream_answers_like_batch_across_a_restart(spark, sf001, store, scratch
     batch = scoring.score_requests_batch(spark, sf001, store)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def _python_parse(body):
+    """Reason and float32 features of a body, decoded with Python's json module."""
+    import json
+    import math
+    import struct
+
+    from corvid.sources.tables import MEASURES
+
+    try:
+        obj = json.loads(body)
+    except Exception:
+        return "not_object", None
+    if not isinstance(obj, dict):
+        return "not_object", None
+    if any(k not in obj for k in MEASURES):
+        return "missing_key", None
+    if any(obj[k] is None for k in MEASURES):
+        return "null_value", None
+    if any(isinstance(obj[k], bool) or not isinstance(obj[k], (int, float)) for k in MEASURES):
+        return "non_numeric", None
+    if any(not math.isfinite(obj[k]) for k in MEASURES):
+        return "not_finite", None
+    return "ok", [struct.unpack("f", struct.pack("f", float(obj[k])))[0] for k in MEASURES]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_parsed_records_match_python_json_on_whole_tables(spark, request, tables):
+    from corvid.sources.tables import MEASURES
+
+    folder = request.getfixturevalue(tables)
+    parsed = scoring.parse_requests(read_table(spark, folder, "scoring_requests")).collect()
+    assert parsed
+    for row in parsed:
+        reason, values = _python_parse(row.body)
+        assert row.reason == reason, row.body[:80]
+        if values is not None:
+            assert [row[m] for m in MEASURES] == values
+
+
+def test_batch_answers_match_the_model_on_python_decoded_features(spark, sf001, store):
+    from corvid.sources.tables import MEASURES
+
+    model = load_model(spark, store)
+    requests = read_table(spark, sf001, "scoring_requests").collect()
+    decoded = []
+    for r in requests:
+        reason, values = _python_parse(r.body)
+        if values is not None:
+            decoded.append((r.req_id, r.body, *values))
+    clean = spark.createDataFrame(decoded, "req_id long, body string, " + ", ".join(f"`{m}` float" for m in MEASURES))
+    for name in model.features:
+        if name not in MEASURES:
+            clean = clean.withColumn(name, F.lit(float(model.feature_defaults[name])))
+    expected = model.classifier.transform(model.preparation.transform(clean)).select(
+        "req_id", "body", F.element_at(F.array(*[F.lit(x.lower()) for x in model.labels]), F.col("prediction").cast("int") + 1).alias("prediction")
+    )
+    answers = scoring.score_parsed(scoring.parse_requests(read_table(spark, sf001, "scoring_requests")), model, keep=("req_id", "body"))
+    got = answers.where(F.col("prediction").isNotNull()).select("req_id", "body", "prediction")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0

@@ -117,6 +117,7 @@ __all__ = ["REASONS", "score_requests", "parse_requests", "error_summary", "outc
 # The same result stated in DuckDB SQL over the table registered as a view, used by the tests.
 
 REPEATED_REQUESTS_SQL = """
-SELECT req_id, count(*) AS n_rows, min(received_at) AS first_received, max(received_at) AS last_received,
+SELECT req_id, count(*) AS n_rows,
+       timezone('UTC', min(received_at)) AS first_received, timezone('UTC', max(received_at)) AS last_received,
        count(DISTINCT body) = 1 AS same_body
 FROM scoring_requests GROUP BY req_id HAVING count(*) >= 2"""

@@ -215,11 +215,13 @@ def select_models(
         return row, best
 
     # The families are independent: their tuning jobs run side by side on the shared session.
-    with ThreadPoolExecutor(max_workers=len(families)) as pool:
-        results = list(pool.map(tune, families))
+    try:
+        with ThreadPoolExecutor(max_workers=len(families)) as pool:
+            results = list(pool.map(tune, families))
+    finally:
+        prepared.unpersist()
     report_rows = [row for row, _ in results]
     models = {family: best for family, (_, best) in zip(families, results)}
-    prepared.unpersist()
 
     report = spark.createDataFrame(
         report_rows, "model string, max_depth int, max_bins int, params map<string,string>, auc double"
@@ -250,7 +252,8 @@ def model_store(spark: SparkSession, tables_dir: str) -> Selection:
 
 
 def model_selection_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train into a new store and return its report (model, max_depth, max_bins, params, auc)."""
+    """The report of the application's model store for these tables (trained on first use):
+    model, max_depth, max_bins, params, auc."""
     selection = model_store(spark, tables_dir)
     return selection.report.select("model", "max_depth", "max_bins", "params", "auc")
 

@@ -188,6 +188,24 @@ def word_count_documents_space(spark: SparkSession, tables_dir: str) -> DataFram
     return multiline_word_counts(spark.read.parquet(table_path(tables_dir, "documents")).select("text"))
 
 
+def top_words_per_language(docs: DataFrame, k: int = 10, text: str = "text", group: str = "lang") -> DataFrame:
+    """lang, rank, word, count: the k most frequent whitespace words of each language's documents.
+
+    Whitespace tokens break at line ends too, so multi-line texts need no special handling.
+    """
+    words = spread(docs.select(group, text)).select(group, F.explode(whitespace_tokens(F.col(text))).alias("word"))
+    counts = words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
+    ranked = top_k_per_group(counts, [group], k, [F.col("count").desc(), F.col("word").asc()])
+    return ranked.select(group, F.col("rank").cast("int"), "word", "count")
+
+
+def top_words_per_language_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent whitespace words of each language of the documents table."""
+    from corvid.sources.tables import table_path
+
+    return top_words_per_language(spark.read.parquet(table_path(tables_dir, "documents")).select("lang", "text"))
+
+
 def word_count_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
     from corvid.sources.tables import table_path
 
@@ -358,3 +376,11 @@ MULTILINE_SPACE_WORD_COUNTS_SQL = r"""
 SELECT word, count(*) AS count
 FROM (SELECT unnest(string_split_regex(regexp_replace(text, '(\r\n|\r|\n)$', ''), '\r\n|\r|\n| ')) AS word FROM documents)
 GROUP BY word"""
+
+TOP_WORDS_PER_LANGUAGE_SQL = r"""
+SELECT lang, rank, word, count FROM (
+  SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY count DESC, word) AS INTEGER) AS rank, word, count
+  FROM (SELECT lang, word, count(*) AS count
+        FROM (SELECT lang, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents)
+        GROUP BY lang, word))
+WHERE rank <= 10"""

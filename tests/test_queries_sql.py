@@ -24,6 +24,7 @@ CASES = [
     (jobs.calls_per_clock_hour_stream, hourly.CALLS_PER_CLOCK_HOUR_SQL),
     (hourly.hourly_counts_events, hourly.EVENT_HOUR_HISTOGRAM_SQL),
     (words.word_count_documents_space, words.MULTILINE_SPACE_WORD_COUNTS_SQL),
+    (words.top_words_per_language_table, words.TOP_WORDS_PER_LANGUAGE_SQL),
     (words.word_count_whitespace, words.WHITESPACE_WORD_COUNTS_SQL),
     (words.word_count_space, words.SPACE_WORD_COUNTS_SQL),
     (words.counts_tsv_roundtrip, words.WHITESPACE_WORD_COUNTS_SQL),

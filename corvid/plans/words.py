@@ -123,21 +123,26 @@ def merge_increment(spark: SparkSession, table_root: str, increment: DataFrame,
     """Upsert the counts of ``increment`` (word, count) into the count table at ``table_root``.
 
     The table is kept as versions ``v=<n>`` under ``table_root``; merging writes version n+1 as a
-    full outer join of version n with the increment's counts (counts added, new words inserted)
-    and records ``increment_id`` in ``_applied/``.  Merging an increment already recorded is a
-    no-op.  Returns the current table.
+    full outer join of version n with the increment's counts (counts added, new words inserted).
+    Before writing, ``_applied/`` records the increment and the version it produces, so a rerun
+    after a failure finishes that same version, and a rerun after success is a no-op.  One writer
+    at a time.  Returns the current table.
     """
     marker = f"{table_root}/_applied/{_marker_name(increment_id)}"
     if storage.exists(spark, marker):
-        return current_count_table(spark, table_root)
-    version = _latest_version(spark, table_root)
-    current = spark.read.parquet(f"{table_root}/v={version}")
+        target = json.loads(storage.read_text(spark, marker))["version"]
+        if storage.exists(spark, f"{table_root}/v={target}/_SUCCESS"):
+            return current_count_table(spark, table_root)
+    else:
+        target = _latest_version(spark, table_root) + 1
+        storage.write_text(spark, marker, json.dumps({"increment": increment_id, "version": target}))
+    current = spark.read.parquet(f"{table_root}/v={target - 1}")
     merged = (
         current.join(increment.withColumnRenamed("count", "added"), "word", "full_outer")
         .select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("long").alias("count"))
     )
-    merged.write.mode("errorifexists").parquet(f"{table_root}/v={version + 1}")
-    storage.write_text(spark, marker, json.dumps({"increment": increment_id, "version": version + 1}))
+    # Only this increment ever writes this version; a failed earlier attempt is replaced.
+    merged.write.mode("overwrite").parquet(f"{table_root}/v={target}")
     return current_count_table(spark, table_root)
 
 

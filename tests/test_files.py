@@ -83,3 +83,24 @@ def test_delimited_inference(spark, scratch):
         f.write("3;4;;2;\n")
     profile = [tuple(r) for r in delimited_profile(spark, folder).collect()]
     assert profile == [("id", "bigint", 0), ("n", "int", 0), ("x", "double", 1), ("bad", "string", 0), ("type", "string", 1)]
+
+
+def test_an_interrupted_merge_is_finished_by_the_rerun(spark, sf001, scratch):
+    import json
+
+    from corvid.sources import storage
+
+    root = scratch("wc-table-interrupted")
+    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
+    half, rest = lines.randomSplit([0.5, 0.5], seed=3)
+    words.create_count_table(spark, root, words.word_counts(half))
+    # as if a run had recorded the increment and stopped before writing its version
+    increment_id = "second half"
+    storage.write_text(
+        spark, f"{root}/_applied/{words._marker_name(increment_id)}", json.dumps({"increment": increment_id, "version": 1})
+    )
+    merged = words.merge_increment(spark, root, words.word_counts(rest), increment_id)
+    again = words.merge_increment(spark, root, words.word_counts(rest), increment_id)
+    full = words.word_counts(lines)
+    for table in (merged, again):
+        assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0

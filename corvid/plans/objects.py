@@ -9,6 +9,7 @@ partial row per task instead of one row per value.
 from __future__ import annotations
 
 from pyspark.ml.feature import IndexToString
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,8 +76,6 @@ def scaled_features(objects: DataFrame) -> DataFrame:
     names = feature_names(objects.schema)
     rows = _eligible(objects).select(KEY, *names)
     model = scaling_only(names).fit(rows)
-    from pyspark.ml.functions import vector_to_array
-
     return model.transform(rows).select(KEY, vector_to_array(F.col(SCALED)).alias("scaled"))
 
 
@@ -107,8 +106,7 @@ def feature_quantiles(objects: DataFrame, probabilities=(0.25, 0.5, 0.75), accur
         *[F.percentile_approx(F.when(~is_bad(objects, m), F.col(m)), probs, accuracy).alias(m) for m in MEASURES]
     )
     long = _unpivot_row(wide, MEASURES, "feature", "values")
-    q = F.array(*[F.lit(float(p)) for p in probabilities])
-    pairs = long.select("feature", F.explode(F.arrays_zip(q.alias("q"), F.col("values").alias("value"))).alias("z"))
+    pairs = long.select("feature", F.explode(F.arrays_zip(probs.alias("q"), F.col("values").alias("value"))).alias("z"))
     return pairs.select("feature", F.col("z.q").alias("q"), F.col("z.value").alias("value"))
 
 

@@ -156,14 +156,18 @@ class Selection:
     preparation: PipelineModel | None = None
 
 
-def prepared_rows(objects: DataFrame, prep: PipelineModel, seed: int, test_share: float) -> DataFrame:
-    features = prep.stages[1].getInputCols()
-    rows = eligible(objects, features).select(KEY, LABEL, *features)
+def _prepare(rows: DataFrame, prep: PipelineModel, seed: int, test_share: float) -> DataFrame:
     return prep.transform(rows).select(
         KEY, LABEL, INDEXED_LABEL, SCALED, keyed_test_flag(KEY, seed, test_share).alias("is_test")
     )
 
 
+def prepared_rows(objects: DataFrame, prep: PipelineModel, seed: int, test_share: float) -> DataFrame:
+    """Eligible objects with label index, scaled features and their side of the keyed split."""
+    features = prep.stages[1].getInputCols()
+    return _prepare(eligible(objects, features).select(KEY, LABEL, *features), prep, seed, test_share)
+
+
 def select_models(
     spark: SparkSession,
     objects: DataFrame,
@@ -180,11 +184,12 @@ def select_models(
     if storage.exists(spark, output) and not overwrite:
         raise FileExistsError(f"model store {output} exists; pass overwrite=True to replace it")
     features = feature_names(objects.schema)
-    rows = eligible(objects, features).select(KEY, LABEL, *features)
+    # Fitting the label order and the scaler, the medians and the prepared rows all read these.
+    rows = eligible(objects, features).select(KEY, LABEL, *features).persist(StorageLevel.MEMORY_AND_DISK)
     prep = preparation(features).fit(rows)
     save_model(prep, f"{output}/pipeline", overwrite)
 
-    prepared = prepared_rows(objects, prep, seed, test_share).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = _prepare(rows, prep, seed, test_share).persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.where(~F.col("is_test"))
     test = prepared.where(F.col("is_test"))
 
@@ -220,6 +225,7 @@ def select_models(
             results = list(pool.map(tune, families))
     finally:
         prepared.unpersist()
+        rows.unpersist()
     report_rows = [row for row, _ in results]
     models = {family: best for family, (_, best) in zip(families, results)}
 

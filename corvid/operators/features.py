@@ -70,6 +70,22 @@ def keyed_test_flag(key, seed: int, test_share: float) -> Column:
     return u >= F.lit(1.0 - test_share)
 
 
+def train_test(
+    df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 12345, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Training and test parts of ``df`` in the proportions ``weights``.
+
+    With ``key`` the split is the keyed md5 rule (repeatable whatever the partitioning, and rows
+    with equal keys stay together); without it, Spark's seeded ``randomSplit``.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed=seed)
+        return train, test
+    share = weights[1] / (weights[0] + weights[1])
+    flag = keyed_test_flag(key, seed, share)
+    return df.where(~flag), df.where(flag)
+
+
 def random_test_flag(df: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
     """``randomSplit(weights, seed)`` as one frame with a boolean ``is_test`` (second part)."""
     train, test = df.randomSplit(list(weights), seed=seed)

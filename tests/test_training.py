@@ -152,3 +152,17 @@ def test_decoding_follows_the_fitted_order_when_stars_dominate(spark):
 def test_feature_columns_take_int_and_double_only(spark):
     df = spark.createDataFrame([], "id bigint, a int, b double, c float, d string, e decimal(5,2), type string, f int")
     assert feature_names(df.schema) == ["a", "b", "f"]
+
+
+def test_keyed_split_keeps_equal_keys_together_and_is_complete(spark):
+    from corvid.operators.features import train_test
+
+    # made-up rows: keys 0..999, every tenth key repeated
+    rows = [(k,) for k in range(1000)] + [(k,) for k in range(0, 1000, 10)]
+    df = spark.createDataFrame(rows, "obj_id long")
+    train, test = train_test(df, (0.8, 0.2), seed=12345, key="obj_id")
+    a = {r.obj_id for r in train.collect()}
+    b = {r.obj_id for r in test.collect()}
+    assert not a & b and a | b == set(range(1000))
+    assert train.count() + test.count() == len(rows)
+    assert 0.15 < len(b) / 1000 < 0.25

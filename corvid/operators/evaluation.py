@@ -21,6 +21,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.session import shared_dir
+
 ROWS_PER_RANGE = 2_000_000
 MAX_RANGES = 10_000
 
@@ -55,9 +57,13 @@ def exact_auc(df: DataFrame, scores: Sequence[str], positive: Column, ranges: in
         ).alias("s"),
     ).select("_pos", "s.feature", "s.rng", "s.score")
 
+    # Both the per-range offsets and the in-range prefix sums read this aggregate; checkpointing it
+    # in the shared checkpoint folder computes it once and cuts the lineage to the scan.
     per_score = long.groupBy("feature", "rng", "score").agg(
         F.sum("_pos").cast("double").alias("pos"), F.sum(1 - F.col("_pos")).cast("double").alias("neg")
     )
+    shared_dir(spark)
+    per_score = per_score.checkpoint()
     range_neg = per_score.groupBy("feature", "rng").agg(F.sum("neg").alias("range_neg"))
     offsets = range_neg.select(
         "feature",

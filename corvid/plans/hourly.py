@@ -134,6 +134,11 @@ def call_days(calls: DataFrame) -> DataFrame:
     return count_by(calls.select(date_utc("cdatetime").alias("day")), "day")
 
 
+def call_type_hours(calls: DataFrame) -> DataFrame:
+    """call_type, hour, N: calls per type and UTC hour of day (null time: null hour)."""
+    return count_by(calls.select("call_type", hour_utc("cdatetime").alias("hour")), "call_type", "hour")
+
+
 def busiest_hour_per_district(calls: DataFrame) -> DataFrame:
     """district, hour, N: each district's hour with most calls, the smallest hour on a tie.
 
@@ -204,6 +209,10 @@ def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return call_days(read_table(spark, tables_dir, "dispatch_calls"))
 
 
+def hourly_counts_by_call_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return call_type_hours(read_table(spark, tables_dir, "dispatch_calls"))
+
+
 def busiest_hour_per_district_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return busiest_hour_per_district(read_table(spark, tables_dir, "dispatch_calls"))
 
@@ -264,6 +273,9 @@ SELECT CAST(isodow({_CALL_TIME}) AS INTEGER) AS weekday, CAST(hour({_CALL_TIME})
        count(*) AS N
 FROM dispatch_calls GROUP BY 1, 2"""
 
+CALL_TYPE_HOURS_SQL = f"""
+SELECT call_type, CAST(hour({_CALL_TIME}) AS INTEGER) AS hour, count(*) AS N FROM dispatch_calls GROUP BY 1, 2"""
+
 CALL_DAYS_SQL = f"""
 SELECT CAST({_CALL_TIME} AS DATE) AS day, count(*) AS N FROM dispatch_calls GROUP BY 1"""
 

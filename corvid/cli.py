@@ -62,6 +62,7 @@ def _score(spark: SparkSession, args) -> None:
 
 
 def parser() -> argparse.ArgumentParser:
+    """The argument parser of the command line."""
     p = argparse.ArgumentParser(prog="corvid", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
 
@@ -93,6 +94,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command; returns the exit status."""
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"corvid {args.command}").getOrCreate()
     args.run(spark, args)

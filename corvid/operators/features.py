@@ -43,6 +43,7 @@ def numeric_columns(
 
 
 def feature_names(schema: T.StructType, label: str = LABEL) -> list[str]:
+    """Names of the feature columns of a labelled table, in table order."""
     return [name for name, _ in numeric_columns(schema, exclude=(label,))]
 
 
@@ -104,6 +105,7 @@ def decode_label(index, labels: Sequence[str], lower: bool = True) -> Column:
 
 
 def label_indexer(label: str = LABEL) -> StringIndexer:
+    """Indexer giving the most frequent label 0.0 (ties in byte order)."""
     return StringIndexer(
         inputCol=label, outputCol=INDEXED_LABEL, stringOrderType="frequencyDesc", handleInvalid="error"
     )

@@ -56,18 +56,22 @@ def top_words_from_counts(spark: SparkSession, count_lines: DataFrame, parsed_ro
 # ------------------------------------------------------------------------- jobs over a tables dir
 
 def parse_count_tuples_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """file_name, line_no, valid, word, count of every non-blank line of the count_lines table."""
     return parse_count_tuples(read_table(spark, tables_dir, "count_lines"))
 
 
 def merged_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """word, count of the count_lines table merged with the last valid line winning."""
     return merged_counts(parse_count_tuples(read_table(spark, tables_dir, "count_lines")))
 
 
 def count_file_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the count_lines table whose valid lines disagree, with their count range."""
     return count_conflicts(parse_count_tuples(read_table(spark, tables_dir, "count_lines")))
 
 
 def top_words_from_count_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent merged words of count_lines; invalid lines are quarantined."""
     folder = fresh_dir(spark, "count-lines-parsed")
     return top_words_from_counts(spark, read_table(spark, tables_dir, "count_lines"), folder)
 

@@ -161,27 +161,33 @@ def calls_per_clock_hour(calls: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------- jobs over a tables dir
 
 def hourly_counts_from_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident documents per UTC hour of their text time, busiest first; logs unreadable times."""
     histogram, _ = run_incident_hour_histogram(spark, table_path(tables_dir, "incident_docs"))
     return histogram
 
 
 def hourly_counts_document_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The incident hour histogram with its key nested as ``_id.hour``."""
     return incident_hour_histogram_nested(read_table(spark, tables_dir, "incident_docs"))
 
 
 def hourly_counts_distinct_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct incident documents per UTC hour, busiest first."""
     return incident_hour_distinct_docs(read_table(spark, tables_dir, "incident_docs"))
 
 
 def hourly_counts_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident documents per district and UTC hour."""
     return incident_district_hours(read_table(spark, tables_dir, "incident_docs"))
 
 
 def hourly_counts_by_offense(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident documents per normalised offense and UTC hour."""
     return incident_offense_hours(read_table(spark, tables_dir, "incident_docs"))
 
 
 def parse_incident_times_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every incident document with its text time read as a UTC instant."""
     return parse_incident_times(read_table(spark, tables_dir, "incident_docs"))
 
 
@@ -194,26 +200,32 @@ def incident_time_rejects(spark: SparkSession, tables_dir: str, quarantine: str
 
 
 def repeated_incident_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incident documents stored in more than one row."""
     return repeated_documents(read_table(spark, tables_dir, "incident_docs"))
 
 
 def hourly_counts_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatch calls per UTC hour of their typed time, busiest first."""
     return call_hour_histogram(read_table(spark, tables_dir, "dispatch_calls"))
 
 
 def weekday_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatch calls per ISO weekday and hour, both in UTC."""
     return call_weekday_hours(read_table(spark, tables_dir, "dispatch_calls"))
 
 
 def daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatch calls per UTC calendar date."""
     return call_days(read_table(spark, tables_dir, "dispatch_calls"))
 
 
 def hourly_counts_by_call_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dispatch calls per call type and UTC hour."""
     return call_type_hours(read_table(spark, tables_dir, "dispatch_calls"))
 
 
 def busiest_hour_per_district_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's UTC hour with the most dispatch calls."""
     return busiest_hour_per_district(read_table(spark, tables_dir, "dispatch_calls"))
 
 

@@ -135,10 +135,12 @@ def flag_invalid_objects(spark: SparkSession, objects: DataFrame, quarantine: st
 # ------------------------------------------------------------------------- jobs over a tables dir
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each class label of sky_objects with its row count and frequency-ordered index."""
     return label_counts(_objects(spark, tables_dir))
 
 
 def decode_labels_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled object's index and its name decoded with the fitted order."""
     return decode_labels(_objects(spark, tables_dir))
 
 
@@ -150,10 +152,12 @@ def numeric_feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_stddevs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sample standard deviation of each feature over eligible sky objects."""
     return feature_stddevs(_objects(spark, tables_dir))
 
 
 def scaled_features_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every eligible object's features divided by their sample standard deviations."""
     return scaled_features(_objects(spark, tables_dir))
 
 
@@ -171,22 +175,27 @@ def random_split_70_30(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roc_auc_by_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact AUC of each measure as a star score."""
     return auc_by_feature(_objects(spark, tables_dir))
 
 
 def roc_auc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The evaluator's thinned-curve AUC of each measure as a star score."""
     return auc_by_feature_binned(_objects(spark, tables_dir))
 
 
 def flag_invalid_objects_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity and bad columns of every sky object; invalid rows go to a quarantine table."""
     return flag_invalid_objects(spark, _objects(spark, tables_dir), fresh_dir(spark, "object-quarantine"))
 
 
 def feature_summary_by_class_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, minimum and maximum of each measure per class."""
     return feature_summary_by_class(_objects(spark, tables_dir))
 
 
 def feature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of each measure."""
     return feature_quantiles(_objects(spark, tables_dir))
 
 

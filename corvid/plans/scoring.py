@@ -94,19 +94,23 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, model_root: str |
 
 
 def parse_scoring_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scoring request with its ten measures as float and a validity flag."""
     parsed = parse_requests(_requests(spark, tables_dir))
     return parsed.select("req_id", "received_at", *[F.col(m).cast("float") for m in MEASURES], "valid")
 
 
 def scoring_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring requests per validation outcome."""
     return error_summary(_requests(spark, tables_dir))
 
 
 def predicted_class_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring answers per UTC hour of arrival and outcome."""
     return outcome_by_hour(score_requests_batch(spark, tables_dir))
 
 
 def repeated_requests_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request ids seen more than once, with their arrival span and body agreement."""
     return repeated_requests(read_table(spark, tables_dir, "scoring_requests"))
 
 

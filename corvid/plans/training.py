@@ -53,12 +53,14 @@ _STORES_LOCK = threading.Lock()
 
 
 def auc_evaluator(bins: int = 1000) -> BinaryClassificationEvaluator:
+    """Area under the ROC curve of ``indexed_label`` against the raw score, thinned to ``bins``."""
     return BinaryClassificationEvaluator(
         labelCol=INDEXED_LABEL, rawPredictionCol="rawPrediction", metricName="areaUnderROC", numBins=bins
     )
 
 
 def estimator(family: str, seed: int):
+    """The tree (``dt``) or 20-tree forest (``rf``) classifier on the scaled features."""
     if family == "dt":
         return DecisionTreeClassifier(labelCol=INDEXED_LABEL, featuresCol=SCALED, seed=seed)
     if family == "rf":

@@ -28,6 +28,7 @@ MODES = ("whitespace", "space")
 
 
 def tokens_of(text: Column, mode: str = "whitespace") -> Column:
+    """array<string> of a line's tokens in the given mode."""
     if mode == "whitespace":
         return whitespace_tokens(text)
     if mode == "space":
@@ -152,6 +153,7 @@ def create_count_table(spark: SparkSession, table_root: str, counts: DataFrame)
 
 
 def current_count_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The newest committed version of a count table."""
     return spark.read.parquet(f"{table_root}/v={_latest_version(spark, table_root)}")
 
 
@@ -212,24 +214,28 @@ def top_words_per_language_table(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def word_count_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace word counts of text_lines, written as byte-ordered TSV files and read back."""
     from corvid.sources.tables import table_path
 
     return count_words_to_tsv(spark, table_path(tables_dir, "text_lines"), fresh_dir(spark, "word-count-tsv"))
 
 
 def counts_tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace word counts written as TSV files and read back unchanged."""
     folder = fresh_dir(spark, "counts-tsv")
     write_counts_tsv(word_counts(_lines(spark, tables_dir), "whitespace"), folder)
     return read_counts_tsv(spark, folder)
 
 
 def word_count_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space-mode word counts of text_lines, written as tuple files and read back."""
     from corvid.sources.tables import table_path
 
     return count_words_to_tuples(spark, table_path(tables_dir, "text_lines"), fresh_dir(spark, "word-count-tuples"))
 
 
 def counts_tuple_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Space-mode word counts written as Python tuple lines and read back unchanged."""
     folder = fresh_dir(spark, "counts-tuples")
     write_counts_tuples(word_counts(_lines(spark, tables_dir), "space"), folder)
     return read_count_tuples(spark, folder).select("word", "count")
@@ -243,42 +249,52 @@ def top_words_space(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent whitespace words of text_lines."""
     return top_words(word_counts(_lines(spark, tables_dir)))
 
 
 def singleton_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace words that occur exactly once in text_lines."""
     return word_counts(_lines(spark, tables_dir)).where(F.col("count") == 1).select("word")
 
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace word counts per file of text_lines."""
     return word_counts_per_file(_lines(spark, tables_dir))
 
 
 def document_frequency_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each whitespace word, the number of files of text_lines holding it."""
     return document_frequency(_lines(spark, tables_dir))
 
 
 def top_words_per_file_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent whitespace words of each file of text_lines."""
     return top_words_per_file(word_counts_per_file(_lines(spark, tables_dir)))
 
 
 def tokenizer_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words whose counts differ between the whitespace and space tokenizers."""
     return mode_differences(_lines(spark, tables_dir))
 
 
 def word_count_distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace word counts with repeated loads of a line counted once."""
     return distinct_line_counts(_lines(spark, tables_dir))
 
 
 def tokenize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per whitespace token of text_lines with its position."""
     return tokenize(_lines(spark, tables_dir), "whitespace")
 
 
 def tokenize_space(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per space-mode token of text_lines with its position."""
     return tokenize(_lines(spark, tables_dir), "space")
 
 
 def drop_blank_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of text_lines that hold a non-blank character."""
     return non_blank_lines(_lines(spark, tables_dir))
 
 

@@ -41,10 +41,12 @@ def write_report(report, path: str, overwrite: bool = False) -> None:
 
 
 def write_json(spark: SparkSession, path: str, value, overwrite: bool = False) -> None:
+    """Write a small JSON document as one file on the cluster file system."""
     storage.write_text(spark, path, json.dumps(value, indent=4, sort_keys=False), overwrite=overwrite)
 
 
 def read_json(spark: SparkSession, path: str):
+    """Read a JSON document written by :func:`write_json`."""
     return json.loads(storage.read_text(spark, path))
 
 

@@ -60,6 +60,7 @@ def start_hourly_counts(
 
 
 def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest published hour histogram, busiest first."""
     current = latest_version(spark, sink, "hour int, N bigint")
     return current.orderBy(F.col("N").desc(), F.col("hour").asc_nulls_first())
 
@@ -87,6 +88,7 @@ def start_calls_per_clock_hour(
 
 
 def read_calls_per_clock_hour(spark: SparkSession, sink: str) -> DataFrame:
+    """Current calls per UTC clock hour from the change log."""
     if not committed_batches(spark, sink):
         return spark.createDataFrame([], "window_start timestamp, N bigint")
     return read_change_log(spark, sink, ["window_start"], "N")
@@ -116,6 +118,7 @@ def start_word_counts(
 
 
 def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Current word counts from the change log."""
     if not committed_batches(spark, sink):
         return spark.createDataFrame([], "word string, count bigint")
     return read_change_log(spark, sink, ["word"], "count")
@@ -159,6 +162,7 @@ def start_top_words(
 
 
 def read_top_words(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest published top-words list."""
     return latest_version(spark, sink, "rank int, word string, count bigint").orderBy("rank")
 
 
@@ -189,6 +193,7 @@ def start_scoring(
 
 
 def read_scoring(spark: SparkSession, sink: str) -> DataFrame:
+    """All answers committed to the scoring sink."""
     return spark.read.parquet(sink)
 
 
@@ -199,30 +204,35 @@ def _run(query: StreamingQuery) -> None:
 
 
 def hourly_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The call hour histogram computed by a stream over dispatch_calls."""
     base = fresh_dir(spark, "hourly-counts-stream")
     _run(start_hourly_counts(spark, stream_path(tables_dir, "dispatch_calls"), f"{base}/checkpoint", f"{base}/sink"))
     return read_hourly_counts(spark, f"{base}/sink")
 
 
 def calls_per_clock_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls per UTC clock hour computed by a stream over dispatch_calls."""
     base = fresh_dir(spark, "calls-per-hour-stream")
     _run(start_calls_per_clock_hour(spark, stream_path(tables_dir, "dispatch_calls"), f"{base}/checkpoint", f"{base}/sink"))
     return read_calls_per_clock_hour(spark, f"{base}/sink")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitespace word counts computed by a stream over text_lines."""
     base = fresh_dir(spark, "word-count-stream")
     _run(start_word_counts(spark, stream_path(tables_dir, "text_lines"), f"{base}/checkpoint", f"{base}/sink"))
     return read_word_counts(spark, f"{base}/sink")
 
 
 def top_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most frequent words published by a stream over text_lines."""
     base = fresh_dir(spark, "top-words-stream")
     _run(start_top_words(spark, stream_path(tables_dir, "text_lines"), f"{base}/checkpoint", f"{base}/sink"))
     return read_top_words(spark, f"{base}/sink")
 
 
 def score_requests_stream(spark: SparkSession, tables_dir: str, model_root: str | None = None) -> DataFrame:
+    """Answers to scoring_requests written by a stream with the saved model."""
     from corvid.plans.training import model_store
 
     root = model_root or model_store(spark, tables_dir).root

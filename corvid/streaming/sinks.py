@@ -24,10 +24,12 @@ from corvid.sources import storage
 
 
 def batch_folder(sink: str, batch_id: int) -> str:
+    """Output folder of one micro-batch."""
     return f"{sink}/batch_id={batch_id}"
 
 
 def committed_batches(spark: SparkSession, sink: str) -> list[int]:
+    """Ids of the micro-batches whose output was committed, ascending."""
     ids = []
     for name in storage.child_names(spark, sink):
         if name.startswith("batch_id=") and storage.exists(spark, f"{sink}/{name}/_SUCCESS"):
@@ -36,6 +38,7 @@ def committed_batches(spark: SparkSession, sink: str) -> list[int]:
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write one micro-batch's output, replacing an earlier attempt of the same batch."""
     df.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
 
 

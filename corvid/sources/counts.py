@@ -20,7 +20,11 @@ _TSV_LINE = r"^(.*)\t(0|[1-9][0-9]*)$"
 
 
 def write_counts_tsv(counts: DataFrame, path: str, word: str = "word", count: str = "count") -> None:
-    """Write ``word<TAB>count`` lines in byte order of the word; fails if ``path`` exists."""
+    """Write ``word<TAB>count`` lines in byte order of the word; fails if ``path`` exists.
+
+    Words are written as they are, so the format suits words without line breaks, such as
+    whitespace-mode tokens; tuple lines escape every character and suit any word.
+    """
     lines = counts.orderBy(F.col(word)).select(
         F.concat(F.col(word), F.lit("\t"), F.col(count).cast("string")).alias("value")
     )
@@ -28,11 +32,14 @@ def write_counts_tsv(counts: DataFrame, path: str, word: str = "word", count: st
 
 
 def read_counts_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """word, count of every line of a TSV count folder (split at the last tab)."""
-    lines = spark.read.text(path)
+    """word, count of every line of a TSV count folder (split at the last tab).
+
+    A line that is not ``word<TAB>count`` reads as null word and count.
+    """
+    lines = spark.read.text(path).withColumn("_ok", F.col("value").rlike(_TSV_LINE))
     return lines.select(
-        F.regexp_extract("value", _TSV_LINE, 1).alias("word"),
-        F.regexp_extract("value", _TSV_LINE, 2).cast("long").alias("count"),
+        F.when(F.col("_ok"), F.regexp_extract("value", _TSV_LINE, 1)).alias("word"),
+        F.when(F.col("_ok"), F.regexp_extract("value", _TSV_LINE, 2).try_cast("long")).alias("count"),
     )
 
 

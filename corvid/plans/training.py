@@ -287,23 +287,38 @@ def forest_feature_importances(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def confusion_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """model, label, predicted, n over the selection's test rows for each family."""
+    """model, label, predicted, n over the selection's test rows for each family.
+
+    The test rows are prepared once and both saved classifiers score them in the same pass, each
+    writing its own prediction column; the two columns are then counted side by side.
+    """
     selection = model_store(spark, tables_dir)
     objects = read_table(spark, tables_dir, "sky_objects")
-    parts = []
-    for family in ("dt", "rf"):
-        stored = load_model(spark, selection.root, family)
-        test = prepared_rows(objects, stored.preparation, 12345, 0.2).where(F.col("is_test"))
-        scored = stored.classifier.transform(test).select(
-            F.lit(family).alias("model"),
-            F.col(LABEL).alias("label"),
-            decode_label("prediction", stored.labels, lower=False).alias("predicted"),
-        )
-        parts.append(scored)
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("model", "label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    tree = load_model(spark, selection.root, "dt")
+    forest = load_model(spark, selection.root, "rf")
+    test = prepared_rows(objects, tree.preparation, 12345, 0.2).where(F.col("is_test"))
+    scored = test
+    for family, stored in (("dt", tree), ("rf", forest)):
+        model = stored.classifier.copy()
+        model.setPredictionCol(f"{family}_prediction").setRawPredictionCol(f"{family}_raw")
+        if hasattr(model, "setProbabilityCol"):
+            model.setProbabilityCol(f"{family}_probability")
+        scored = model.transform(scored)
+    names = tree.labels
+    pairs = scored.select(
+        F.col(LABEL).alias("label"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(family).alias("model"), decode_label(f"{family}_prediction", names, lower=False).alias("predicted"))
+                    for family in ("dt", "rf")
+                ]
+            )
+        ).alias("p"),
+    )
+    return pairs.groupBy(F.col("p.model").alias("model"), "label", F.col("p.predicted").alias("predicted")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
 
 
 def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,3 +19,19 @@ def test_word_count_writes_and_ranks(spark, sf001, scratch, capsys):
     ranks = [json.loads(x)["rank"] for x in capsys.readouterr().out.splitlines()]
     assert ranks == [1, 2, 3, 4, 5]
     assert spark.read.text(out).count() > 0
+
+
+def test_text_time_histogram_reports_unreadable_times(spark, sf001, caplog):
+    import logging
+
+    from corvid.plans import hourly
+    from corvid.sources.tables import read_table
+    from pyspark.sql import functions as F
+
+    with caplog.at_level(logging.WARNING, logger="corvid.plans.hourly"):
+        histogram, rejected = hourly.run_incident_hour_histogram(spark, f"{sf001}/incident_docs.parquet")
+    docs = read_table(spark, sf001, "incident_docs")
+    expected = hourly.with_event_time(docs).where(F.col("cdatetime").isNotNull() & F.col("event_time").isNull()).count()
+    assert rejected == expected > 0
+    assert f"{expected} present time strings could not be read" in caplog.text
+    assert sum(r.N for r in histogram.collect()) == docs.count()

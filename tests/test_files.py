@@ -104,3 +104,41 @@ def test_an_interrupted_merge_is_finished_by_the_rerun(spark, sf001, scratch):
     full = words.word_counts(lines)
     for table in (merged, again):
         assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
+
+
+def test_documents_read_with_the_declared_schema(spark, scratch):
+    import datetime as dt
+    import os
+
+    from corvid.sources.documents import read_documents
+    from corvid.sources.tables import INCIDENT_DOCS
+
+    folder = scratch("json-docs")
+    os.makedirs(folder)
+    # made-up documents: keys in any order, an unknown key, missing keys, offsets other than UTC
+    with open(f"{folder}/docs.json", "w") as f:
+        f.write('{"offense":"THEFT","doc_id":"a1","note":"extra","ingested_at":"2024-03-01T10:00:00.123456+02:00"}\n')
+        f.write('{"doc_id":"a2","latitude":38.5,"ingested_at":"2024-03-01T23:30:00Z","district":"1"}\n')
+        f.write('{"doc_id":"a2","latitude":38.5,"ingested_at":"2024-03-01T23:30:00Z","district":"1"}\n')
+    rows = read_documents(spark, folder, INCIDENT_DOCS).select("doc_id", "district", "offense", "latitude", F.unix_micros("ingested_at").alias("t")).collect()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    first = dt.datetime(2024, 3, 1, 8, 0, 0, 123456, tzinfo=dt.timezone.utc)
+    second = dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc)
+    assert [tuple(r) for r in rows] == [
+        ("a1", None, "THEFT", None, (first - epoch) // dt.timedelta(microseconds=1)),
+        ("a2", "1", None, 38.5, (second - epoch) // dt.timedelta(microseconds=1)),
+        ("a2", "1", None, 38.5, (second - epoch) // dt.timedelta(microseconds=1)),
+    ]
+
+
+def test_text_reader_line_ends_and_leading_byte_order_mark(spark, scratch):
+    import os
+
+    from corvid.sources.text import read_lines
+
+    folder = scratch("bom")
+    os.makedirs(folder)
+    # made-up file: a byte-order mark, then LF, CR LF and CR line ends and an empty line
+    with open(f"{folder}/a.txt", "wb") as f:
+        f.write("﻿alpha beta\nx\r\n\rlast".encode("utf-8"))
+    assert [r.value for r in read_lines(spark, folder).collect()] == ["alpha beta", "x", "", "last"]

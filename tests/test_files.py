@@ -142,3 +142,18 @@ def test_text_reader_line_ends_and_leading_byte_order_mark(spark, scratch):
     with open(f"{folder}/a.txt", "wb") as f:
         f.write("﻿alpha beta\nx\r\n\rlast".encode("utf-8"))
     assert [r.value for r in read_lines(spark, folder).collect()] == ["alpha beta", "x", "", "last"]
+
+
+def test_delimited_with_a_declared_schema_infers_nothing(spark, scratch):
+    import os
+
+    from corvid.sources.delimited import read_delimited
+
+    folder = scratch("csv-declared")
+    os.makedirs(folder)
+    # made-up rows: a numeric-looking label stays text because the schema says so
+    with open(f"{folder}/t.csv", "w") as f:
+        f.write("obj_id;x;type\n1;0.5;7\n2;;STAR\n")
+    df = read_delimited(spark, folder, schema="obj_id long, x double, type string")
+    assert df.dtypes == [("obj_id", "bigint"), ("x", "double"), ("type", "string")]
+    assert [tuple(r) for r in df.collect()] == [(1, 0.5, "7"), (2, None, "STAR")]

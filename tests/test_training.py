@@ -166,3 +166,14 @@ def test_keyed_split_keeps_equal_keys_together_and_is_complete(spark):
     assert not a & b and a | b == set(range(1000))
     assert train.count() + test.count() == len(rows)
     assert 0.15 < len(b) / 1000 < 0.25
+
+
+def test_store_is_replaced_only_when_asked(spark, tiny, scratch):
+    root = scratch("store-overwrite")
+    objects_df = read_table(spark, tiny, "sky_objects")
+    first = training.select_models(spark, objects_df, root, depths=(3,), bins=(10,))
+    with pytest.raises(FileExistsError):
+        training.select_models(spark, objects_df, root, depths=(3,), bins=(10,))
+    second = training.select_models(spark, objects_df, root, overwrite=True, depths=(3,), bins=(10,))
+    assert {r.model for r in second.report.collect()} == {"dt", "rf"}
+    assert first.root == second.root and storage.exists(spark, f"{root}/_COMPLETE")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 #: The split pattern of the rank files; each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries after which a memory of encoded strings is emptied.
-MEMORY = 1_000_000
+MEMORY = 400_000
 _NEVER = 1 << 60
 
 
@@ -56,8 +56,8 @@ class BytePairEncoder:
                 self._automaton.add_word(token.decode("latin-1"), rank)
         self._automaton.make_automaton()
         self._shorter = _Memory(self._longest_prefix)
-        self._adjacent = _Memory(lambda pair: self._may_stand_together(*pair), 4 * MEMORY)
-        self._pieces = _Memory(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes())
+        self._adjacent = _Memory(lambda pair: self._may_stand_together(*pair))
+        self._pieces = _Memory(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), MEMORY // 4)
         self._strings = _Memory(lambda text: b"".join([self._pieces[piece] for piece in self._split(text)]))
         self._spaced = _Memory(lambda text: self._strings.make(" " + text))
 

@@ -32,7 +32,7 @@ LANES = 512
 BLOCK_TOKENS = 1 << 18
 CHECKPOINT_TOKENS = 1 << 16
 #: Entries after which a worker forgets the ids of the strings it has seen.
-MEMORY = 1_000_000
+MEMORY = 400_000
 _LOW = 1 << 31
 _BLOCK = "part int, block int, start long, doc_ids array<long>, lengths array<int>, ids binary"
 _STRETCH = "struct<first_doc: int, n_docs: int, n_tokens: int, start: long, word: int, n_words: int, states: binary, after: binary, crc: long>"
@@ -192,8 +192,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     raw = stored(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_blocks(content, end_id), _BLOCK), "token-blocks")
     # At most one row for each id of the tokenizer.
     counts = raw.select("ids").mapInPandas(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).orderBy("token").toPandas()
+    if not len(counts):
+        counts = pd.DataFrame({"token": [end_id], "n": [1]})
     tokens = counts["token"].to_numpy(np.uint32)
-    frequencies = shared_frequencies(counts["n"].to_numpy(), max(16, len(counts).bit_length() + 3)) if len(counts) else np.zeros(0, np.uint64)
+    frequencies = shared_frequencies(counts["n"].to_numpy(), max(16, len(counts).bit_length() + 3))
     spark = docs.sparkSession
     spark.createDataFrame(pd.DataFrame({"token": tokens.astype(np.int64), "frequency": frequencies.astype(np.int64)}), "token long, frequency long").coalesce(1).write.parquet(f"{folder}/frequencies")
     before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

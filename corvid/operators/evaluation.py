@@ -3,89 +3,51 @@
 ``exact_auc`` is the Mann-Whitney statistic: the probability that a random positive row scores
 higher than a random negative row, ties counting one half.  It needs, for every distinct score,
 the number of negatives scoring lower: a prefix sum over the sorted scores.  To keep that prefix
-sum distributed, each score column is cut into ranges at approximate quantiles, prefix sums run
-inside each (column, range) and a small table of per-range offsets (bounded by columns x ranges)
-is broadcast back.  Distinct scores are first collapsed into one row each, so a score that holds
-a third of all rows is still one row.
+sum distributed, rows are first collapsed to one per distinct score, which also takes the weight
+off a score that a third of all rows have.  The distinct scores are dealt over sorted ranges,
+prefix sums run inside each (column, range), and a small table of per-range offsets is broadcast
+back.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.session import shared_dir
 
-ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 10_000
-
 
 def exact_auc(df: DataFrame, scores: Sequence[str], positive: Column, ranges: int | None = None) -> DataFrame:
     """feature, auc: exact AUC of each score column against the boolean ``positive``.
 
-    Rows must have no null or NaN score.  ``ranges`` is the number of score ranges per column;
-    by default one per two million rows.
+    Rows must have no null or NaN score.  ``ranges`` is the number of ranges that the distinct
+    scores are dealt over, by default the session's shuffle partitions; it never changes the result.
     """
-    spark = df.sparkSession
-    base = df.select(F.when(positive, 1).otherwise(0).alias("_pos"), *[F.col(c).cast("double").alias(c) for c in scores])
-    if ranges is None:
-        n = base.count()
-        ranges = int(min(MAX_RANGES, max(1, math.ceil(n / ROWS_PER_RANGE))))
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = base.approxQuantile(list(scores), probs, 1.0 / (4 * ranges))
-        splits = [[-math.inf] + sorted(set(c for c in col_cuts if math.isfinite(c))) + [math.inf] for col_cuts in cuts]
-        bucketed = Bucketizer(
-            splitsArray=splits, inputCols=list(scores), outputCols=[f"_r_{c}" for c in scores], handleInvalid="keep"
-        ).transform(base)
-        range_of = {c: F.col(f"_r_{c}").cast("int") for c in scores}
-    else:
-        bucketed = base
-        range_of = {c: F.lit(0) for c in scores}
-
-    long = bucketed.select(
-        "_pos",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("feature"), range_of[c].alias("rng"), F.col(c).alias("score")) for c in scores])
-        ).alias("s"),
-    ).select("_pos", "s.feature", "s.rng", "s.score")
-
-    # Both the per-range offsets and the in-range prefix sums read this aggregate; checkpointing it
-    # in the shared checkpoint folder computes it once and cuts the lineage to the scan.
-    per_score = long.groupBy("feature", "rng", "score").agg(
+    # Adding 0.0 turns -0.0 into 0.0, which is the same score.
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), (F.col(c).cast("double") + F.lit(0.0)).alias("score")) for c in scores]))
+    long = df.select(F.when(positive, 1).otherwise(0).alias("_pos"), each.alias("s")).select("_pos", "s.feature", "s.score")
+    per_score = long.groupBy("feature", "score").agg(
         F.sum("_pos").cast("double").alias("pos"), F.sum(1 - F.col("_pos")).cast("double").alias("neg")
     )
-    shared_dir(spark)
-    per_score = per_score.checkpoint()
-    range_neg = per_score.groupBy("feature", "rng").agg(F.sum("neg").alias("range_neg"))
-    offsets = range_neg.select(
-        "feature",
-        "rng",
-        F.coalesce(
-            F.sum("range_neg").over(
-                Window.partitionBy("feature").orderBy("rng").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0.0),
-        ).alias("offset"),
-    )
-    below = F.coalesce(
-        F.sum("neg").over(Window.partitionBy("feature", "rng").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0.0),
-    )
-    contrib = per_score.withColumn("below", below).join(F.broadcast(offsets), ["feature", "rng"])
-    return contrib.groupBy("feature").agg(
-        (
-            F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.lit(0.5) * F.col("neg")))
-            / (F.sum("pos") * F.sum("neg"))
-        ).alias("auc")
-    )
+    order = ("feature", "score")
+    ranged = per_score.repartitionByRange(ranges, *order) if ranges else per_score.repartitionByRange(*order)
+    # The offsets and the sums within ranges both read this; the checkpoint also fixes the ranges.
+    shared_dir(df.sparkSession)
+    ranged = ranged.withColumn("rng", F.spark_partition_id()).checkpoint()
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    range_neg = ranged.groupBy("feature", "rng").agg(F.sum("neg").alias("range_neg"))
+    offset = F.coalesce(F.sum("range_neg").over(before.partitionBy("feature").orderBy("rng")), F.lit(0.0))
+    below = F.coalesce(F.sum("neg").over(before.partitionBy("feature", "rng").orderBy("score")), F.lit(0.0))
+    # One row per feature and range.
+    offsets = F.broadcast(range_neg.select("feature", "rng", offset.alias("offset")))
+    contrib = ranged.withColumn("below", below).join(offsets, ["feature", "rng"])
+    wins = F.sum(F.col("pos") * (F.col("offset") + F.col("below") + F.lit(0.5) * F.col("neg")))
+    return contrib.groupBy("feature").agg((wins / (F.sum("pos") * F.sum("neg"))).alias("auc"))
 
 
 def evaluator_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> float:

@@ -6,7 +6,8 @@ known without a Python UDF.  Bare ``NaN`` and ``Infinity`` are accepted as JSON
 
 Outcome of a body, the first that applies:
 
-``not_object``   not a complete JSON object (malformed, empty, ``null``, array, plain text)
+``not_object``   not a complete JSON object (malformed, empty, ``null``, array, plain text, text
+                 after the object, a repeated key)
 ``missing_key``  one of the feature keys is absent (names compared exactly)
 ``null_value``   a feature is JSON null
 ``non_numeric``  a feature is a string, boolean, array or object
@@ -44,8 +45,17 @@ def _any(conds: Sequence[Column]) -> Column:
 
 
 def parsed_body(body) -> Column:
-    """The body as a VARIANT; null when it is not well-formed JSON."""
-    return F.from_json(_col(body), "variant", {"allowNonNumericNumbers": "true"})
+    """The body as a VARIANT; null when it is not one well-formed JSON value.
+
+    The parser stops after the first value and ignores what follows, so the body is parsed as the
+    first element of an array whose second is the body's digest: only a complete value, with
+    nothing after it, leaves the digest in second place.  An object that repeats a key is refused.
+    """
+    text = _col(body)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+    parsed = F.from_json(wrapped, "variant", {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    complete = F.try_variant_get(parsed, "$[1]", "string") == F.md5(text)
+    return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 _NUMERIC_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")

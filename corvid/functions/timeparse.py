@@ -15,9 +15,11 @@ MICROS_PER_DAY = 86_400_000_000
 # date, then T or one space and a time with optional fraction and zone; or a bare date.
 _TEXT_TIME = (
     r"^(\d{4}-\d{2}-\d{2})"
-    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"(?:[T ](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}:\d{2})?)?\z"
 )
-_EPOCH_MILLIS = r"^\d{1,15}$"
+_EPOCH_MILLIS = r"^\d+\z"
+# The last millisecond whose microseconds fit a timestamp.
+_LAST_MILLIS = 9_223_372_036_854_775
 # White space trimmed around a text time: space, tab, LF, vertical tab, form feed, CR.
 _WHITE_SPACE = " \t\n\x0b\f\r"
 
@@ -32,7 +34,8 @@ def parse_text_instant(text, formats=(), strict: bool = False) -> Column:
     Accepted after trimming surrounding white space: ``yyyy-MM-dd`` then ``T`` or one space then
     ``HH:mm:ss`` with an optional fraction and an optional ``Z`` or ``+hh:mm``/``-hh:mm`` zone (no
     zone means UTC); a bare ``yyyy-MM-dd`` (midnight UTC); or digits only, read as epoch
-    milliseconds.  Impossible dates and times, and any other text, give null.
+    milliseconds, null when beyond the range of timestamps.  Digits of a fraction after the sixth are
+    dropped.  Impossible dates and times, and any other text, give null.
 
     ``formats`` are further datetime patterns tried in order when none of the above applies; a
     pattern without a zone field is read in the session time zone.  With ``strict``, a present
@@ -60,7 +63,8 @@ def parse_text_instant(text, formats=(), strict: bool = False) -> Column:
         zone,
     )
     from_text = F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    from_millis = F.timestamp_millis(s.cast("long"))
+    millis = s.try_cast("long")
+    from_millis = F.when(millis <= _LAST_MILLIS, F.timestamp_millis(millis))
     others = [F.try_to_timestamp(s, F.lit(f)) for f in formats]
     fallback = F.coalesce(*others) if others else F.lit(None).cast("timestamp")
     instant = F.when(s.rlike(_TEXT_TIME), from_text).when(s.rlike(_EPOCH_MILLIS), from_millis).otherwise(fallback)

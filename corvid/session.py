@@ -13,31 +13,25 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_FALLBACK: dict[str, str] = {}
-
-
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; a private one if it is unset."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder that the driver and all executors share.
+
+    The checkpoint folder of the Spark context if one is set, else ``spark.checkpoint.dir``.  A
+    local session without either gets a private folder; on a cluster that is an error, since
+    executors would not find each other's files there.
+    """
+    context = spark.sparkContext
+    configured = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    app = spark.sparkContext.applicationId
-    if app not in _LOCAL_FALLBACK:
-        folder = tempfile.mkdtemp(prefix="corvid-checkpoints-")
-        spark.sparkContext.setCheckpointDir(folder)
-        _LOCAL_FALLBACK[app] = folder
-    return _LOCAL_FALLBACK[app]
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="corvid-checkpoints-"))
+    return context.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/corvid/{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def stable_dir(spark: SparkSession, purpose: str, key: str) -> str:
-    """A folder that is the same for every call with this purpose and key in one application."""
-    import hashlib
-
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
-    return f"{shared_dir(spark)}/corvid/{purpose}-{app}-{digest}"

@@ -23,6 +23,9 @@ from pyspark.sql import SparkSession
 
 from corvid.sources import storage
 
+#: File that tells whether a store is whole, and its content when it is.
+STATE, COMPLETE = "_STATE", "complete"
+
 FAMILIES = {"dt": DecisionTreeClassificationModel, "rf": RandomForestClassificationModel}
 
 
@@ -70,7 +73,13 @@ class StoredModel:
 
 
 def load_model(spark: SparkSession, root: str, family: str = "rf") -> StoredModel:
-    """Load the preparation and the ``family`` classifier (``rf`` by default) from a store."""
+    """Load the preparation and the ``family`` classifier (``rf`` by default) from a store.
+
+    A store that was never finished, or is being replaced, is refused.
+    """
+    marker = f"{root}/{STATE}"
+    if not storage.exists(spark, marker) or storage.read_text(spark, marker) != COMPLETE:
+        raise FileNotFoundError(f"no complete model store at {root}")
     preparation = PipelineModel.load(f"{root}/pipeline")
     classifier = FAMILIES[family].load(f"{root}/{family}")
     defaults_path = f"{root}/feature_defaults.json"

@@ -52,3 +52,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """Name, length and time of change of every file at or under ``path``; changes when data does."""
+    fs, hpath = _fs_and_path(spark, path)
+    files, out = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))

@@ -25,7 +25,7 @@ def _hourly(spark: SparkSession, args) -> None:
     from corvid.plans import hourly
 
     if args.text_time:
-        histogram, rejected = hourly.run_incident_hour_histogram(spark, args.input)
+        histogram, rejected = hourly.run_incident_hour_histogram(spark, args.input, args.json_lines)
         print(json.dumps({"rejected_times": rejected}))
     else:
         histogram = hourly.call_hour_histogram(spark.read.parquet(args.input))
@@ -37,18 +37,25 @@ def _word_count(spark: SparkSession, args) -> None:
     from corvid.plans import words
 
     if args.mode == "whitespace":
-        counts = words.count_words_to_tsv(spark, args.input, args.output)
+        counts = words.count_words_to_tsv(spark, args.input, args.output, args.text_files)
     else:
-        counts = words.count_words_to_tuples(spark, args.input, args.output)
+        counts = words.count_words_to_tuples(spark, args.input, args.output, args.text_files)
     if args.top:
         for row in words.top_words(counts, args.top).collect():
             print(json.dumps({"rank": row["rank"], "word": row["word"], "count": row["count"]}, ensure_ascii=False))
 
 
+def _top_words(spark: SparkSession, args) -> None:
+    from corvid.plans import countfiles
+
+    for row in countfiles.top_words_from_count_folder(spark, args.input, args.output, args.top).collect():
+        print(json.dumps({"rank": row["rank"], "word": row["word"], "count": row["count"]}, ensure_ascii=False))
+
+
 def _select_models(spark: SparkSession, args) -> None:
     from corvid.plans import training
 
-    selection = training.run_model_selection(spark, args.input, args.output, overwrite=args.overwrite)
+    selection = training.run_model_selection(spark, args.input, args.output, overwrite=args.overwrite, delimited=args.delimited)
     for row in selection.report.collect():
         print(json.dumps({"model": row["model"], "max_depth": row["max_depth"], "max_bins": row["max_bins"], "auc": row["auc"]}))
 
@@ -69,6 +76,7 @@ def parser() -> argparse.ArgumentParser:
     h = sub.add_parser("hourly-counts", help="records per UTC hour of day, busiest first")
     h.add_argument("--input", required=True)
     h.add_argument("--text-time", action="store_true", help="cdatetime is text (incident documents)")
+    h.add_argument("--json-lines", action="store_true", help="with --text-time: the input is files of JSON lines")
     h.set_defaults(run=_hourly)
 
     w = sub.add_parser("word-count", help="word counts of text lines written as count files")
@@ -76,12 +84,20 @@ def parser() -> argparse.ArgumentParser:
     w.add_argument("--output", required=True)
     w.add_argument("--mode", choices=("whitespace", "space"), default="whitespace")
     w.add_argument("--top", type=int, default=0, help="also print the k most frequent words")
+    w.add_argument("--text-files", action="store_true", help="the input is text files, not a Parquet table")
     w.set_defaults(run=_word_count)
 
+    t = sub.add_parser("top-words", help="the most frequent words of a folder of count files, the last line of a word winning")
+    t.add_argument("--input", required=True)
+    t.add_argument("--output", required=True, help="new folder for the parsed lines, invalid ones apart")
+    t.add_argument("--top", type=int, default=50)
+    t.set_defaults(run=_top_words)
+
     m = sub.add_parser("select-models", help="tune a tree and a forest, save them and print the report")
     m.add_argument("--input", required=True)
     m.add_argument("--output", required=True)
     m.add_argument("--overwrite", action="store_true")
+    m.add_argument("--delimited", action="store_true", help="the input is ';'-separated files with a header")
     m.set_defaults(run=_select_models)
 
     s = sub.add_parser("score", help="label scoring requests with a saved model store")

@@ -12,28 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it arrives in fewer partitions than the cluster has.
-
-    A large input already comes in many splits and is returned unchanged (no shuffle); a small
-    file with one row group would otherwise be tokenized by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def count_by(df: DataFrame, *keys, name: str = "N") -> DataFrame:
     """Rows per key combination; a null key is its own group (``$group`` with ``$sum: 1``)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def sum_by_key(df: DataFrame, key: str, value: str, name: str = "count") -> DataFrame:
-    """Sum of ``value`` per ``key``, combined partially before the shuffle (a combiner)."""
-    return df.groupBy(key).agg(F.sum(value).alias(name))
-
-
 def busiest_first(df: DataFrame, count: str = "N", key: str = "hour") -> DataFrame:
     """Order by count descending, then key ascending with null first."""
     return df.orderBy(F.col(count).desc(), F.col(key).asc_nulls_first())

@@ -8,7 +8,7 @@ file name then line number (UTF-8 byte order): counts are overwritten, not added
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.aggregate import last_by_key
@@ -49,8 +49,36 @@ def top_words_from_counts(spark: SparkSession, count_lines: DataFrame, parsed_ro
     """
     parsed = parse_count_tuples(count_lines)
     parsed.write.mode("errorifexists").partitionBy("valid").parquet(parsed_root)
-    valid = spark.read.parquet(f"{parsed_root}/valid=true").withColumn("valid", F.lit(True))
-    return top_words(merged_counts(valid), k)
+    return top_words(merged_counts(spark.read.schema(parsed.schema).parquet(parsed_root)), k)
+
+
+def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """file_name, line_no, value of every line of the files under ``folder``, subfolders included.
+
+    A large file is read in blocks by many tasks.  Lines are numbered within their block by their
+    row number, and blocks by the lines before them, so no task sorts a whole file.
+    """
+    read = spark.read.option("recursiveFileLookup", True).text(folder).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    )
+    stored = fresh_dir(spark, "count-file-lines")
+    read.write.parquet(stored)
+    lines = spark.read.parquet(stored)
+    blocks = lines.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select("file_name", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(starts, ["file_name", "block"]).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "value")
+
+
+def top_words_from_count_folder(spark: SparkSession, folder: str, parsed_root: str, k: int = 50) -> DataFrame:
+    """rank, word, count straight from a folder of tuple count files, the last line of a word winning.
+
+    See :func:`top_words_from_counts` for ``parsed_root``, which must not exist.
+    """
+    return top_words_from_counts(spark, numbered_lines(spark, folder), parsed_root, k)
 
 
 # ------------------------------------------------------------------------- jobs over a tables dir

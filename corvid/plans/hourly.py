@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from corvid.functions.timeparse import date_utc, hour_start_utc, hour_utc, iso_weekday_utc, parse_text_instant
 from corvid.operators.aggregate import busiest_first, count_by
 from corvid.session import fresh_dir
+from corvid.sources.documents import read_documents
 from corvid.sources.tables import INCIDENT_DOCS, read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -56,18 +57,20 @@ def incident_hour_histogram_with_rejects(docs: DataFrame) -> DataFrame:
     return busiest_first(grouped)
 
 
-def run_incident_hour_histogram(spark: SparkSession, input_path: str) -> tuple[DataFrame, int]:
+def run_incident_hour_histogram(spark: SparkSession, input_path: str, json_lines: bool = False) -> tuple[DataFrame, int]:
     """The histogram as a job over documents at ``input_path``, read with the declared schema.
 
+    The documents are a Parquet table, or files of JSON lines.
+
     One pass computes the histogram and, per hour, the present time strings that could not be
-    read; their total is logged and returned with the ordered (hour, N) frame.  The at most 25
-    aggregated rows are cached, so returning the frame does not scan the input again.
+    read; their total is logged and returned with the ordered (hour, N) frame, which holds the at
+    most 25 aggregated rows themselves.
     """
-    docs = spark.read.schema(INCIDENT_DOCS).parquet(input_path)
-    grouped = incident_hour_histogram_with_rejects(docs).cache()
-    rejected = int(grouped.agg(F.sum("rejected")).first()[0] or 0)
+    docs = read_documents(spark, input_path, INCIDENT_DOCS) if json_lines else spark.read.schema(INCIDENT_DOCS).parquet(input_path)
+    rows = incident_hour_histogram_with_rejects(docs).collect()
+    rejected = sum(row["rejected"] for row in rows)
     log.warning("incident hour histogram: %d present time strings could not be read", rejected)
-    return grouped.select("hour", "N"), rejected
+    return spark.createDataFrame([(row["hour"], row["N"]) for row in rows], "hour int, N long"), rejected
 
 
 def incident_hour_histogram_nested(docs: DataFrame) -> DataFrame:
@@ -235,14 +238,15 @@ def busiest_hour_per_district_table(spark: SparkSession, tables_dir: str) -> Dat
 _TRIMMED = r"regexp_replace(cdatetime, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')"
 # UTC wall-clock TIMESTAMP of an incident's text time, null when unreadable.
 INCIDENT_TIME_SQL = rf"""(CASE
-  WHEN regexp_full_match({_TRIMMED}, '\d{{4}}-\d{{2}}-\d{{2}}(?:[T ]\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d{{1,9}})?(?:Z|[+-]\d{{2}}:\d{{2}})?)?')
+  WHEN regexp_full_match({_TRIMMED}, '\d{{4}}-\d{{2}}-\d{{2}}(?:[T ]\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d+)?(?:Z|[+-]\d{{2}}:\d{{2}})?)?')
   THEN timezone('UTC', try_cast(
          regexp_extract({_TRIMMED}, '^(\d{{4}}-\d{{2}}-\d{{2}})', 1) || ' ' ||
          coalesce(nullif(regexp_extract({_TRIMMED}, '^\d{{4}}-\d{{2}}-\d{{2}}[T ](\d{{2}}:\d{{2}}:\d{{2}})', 1), ''), '00:00:00') || '.' ||
          rpad(left(regexp_extract({_TRIMMED}, '^\d{{4}}-\d{{2}}-\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}\.(\d+)', 1), 6), 6, '0') ||
          coalesce(nullif(replace(regexp_extract({_TRIMMED}, '[T ]\d{{2}}:\d{{2}}:\d{{2}}(?:\.\d+)?(Z|[+-]\d{{2}}:\d{{2}})$', 1), 'Z', '+00:00'), ''), '+00:00')
        AS TIMESTAMPTZ))
-  WHEN regexp_full_match({_TRIMMED}, '\d{{1,15}}') THEN make_timestamp(CAST({_TRIMMED} AS BIGINT) * 1000)
+  WHEN regexp_full_match({_TRIMMED}, '\d+') AND TRY_CAST({_TRIMMED} AS BIGINT) <= 9223372036854775
+  THEN make_timestamp(TRY_CAST({_TRIMMED} AS BIGINT) * 1000)
 END)"""
 _INCIDENT_HOUR = f"CAST(hour({INCIDENT_TIME_SQL}) AS INTEGER)"
 _CALL_TIME = "timezone('UTC', cdatetime)"

@@ -29,7 +29,7 @@ from corvid.operators.features import (
 )
 from corvid.operators.validation import flag_invalid
 from corvid.session import fresh_dir
-from corvid.sources.tables import MEASURES, read_table
+from corvid.sources.tables import MEASURES, read_table, table_path
 
 POSITIVE = "STAR"
 
@@ -146,7 +146,7 @@ def decode_labels_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_feature_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """position, column, type of the feature columns, from the table's schema alone."""
-    cols = numeric_columns(_objects(spark, tables_dir).schema, exclude=(LABEL,))
+    cols = numeric_columns(spark.read.parquet(table_path(tables_dir, "sky_objects")).schema, exclude=(LABEL,))
     rows = [(i + 1, name, kind) for i, (name, kind) in enumerate(cols)]
     return spark.createDataFrame(rows, "position int, column string, type string")
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from corvid.functions.records import REASONS, reason_message, with_record_fields
 from corvid.functions.timeparse import hour_utc
-from corvid.operators.aggregate import spread
 from corvid.operators.features import decode_label
 from corvid.sources.models import StoredModel, load_model
 from corvid.sources.tables import MEASURES, read_table
@@ -78,7 +77,7 @@ def repeated_requests(requests: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------------- jobs over a tables dir
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "scoring_requests"))
+    return read_table(spark, tables_dir, "scoring_requests")
 
 
 def _store(spark: SparkSession, tables_dir: str) -> str:

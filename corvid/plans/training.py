@@ -40,7 +40,8 @@ from corvid.operators.features import (
 )
 from corvid.session import fresh_dir
 from corvid.sources import storage
-from corvid.sources.models import load_model, read_json, save_model, write_json, write_report
+from corvid.sources.delimited import read_delimited
+from corvid.sources.models import COMPLETE, STATE, load_model, read_json, save_model, write_json, write_report
 from corvid.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -92,21 +93,24 @@ class TreeResult:
 
 
 def split_70_30(objects: DataFrame, seed: int = 123) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Training and test parts of the eligible rows: ``randomSplit([0.7, 0.3], seed)``.
+    """Random training and test parts, 70 % and 30 %, of the eligible rows.
 
-    The eligible rows are persisted, so every use of the two parts sees one and the same split.
+    Each row's side is drawn once, by a seeded random number, and stored with it in the shared
+    folder, so every use of the two parts sees one and the same split.
     """
     features = feature_names(objects.schema)
-    rows = eligible(objects, features).select(KEY, LABEL, *features).persist(StorageLevel.MEMORY_AND_DISK)
-    train, test = rows.randomSplit([0.7, 0.3], seed=seed)
-    return train, test, features
+    folder = fresh_dir(objects.sparkSession, "random-split")
+    rows = eligible(objects, features).select(KEY, LABEL, *features)
+    rows.withColumn("is_test", F.rand(seed) >= 0.7).write.parquet(folder)
+    rows = objects.sparkSession.read.parquet(folder)
+    return rows.where("not is_test").drop("is_test"), rows.where("is_test").drop("is_test"), features
 
 
 def train_evaluate(objects: DataFrame, seed: int = 123) -> TreeResult:
     """One default decision tree on a seeded random 70/30 split, evaluated by test AUC.
 
-    The eligible rows are persisted once: fitting the label order and the scaler, growing the
-    tree, evaluating and counting all read them.
+    The eligible rows are stored once: fitting the label order and the scaler, growing the tree,
+    evaluating and counting all read them.
     """
     train, test, features = split_70_30(objects, seed)
     tree = DecisionTreeClassifier(labelCol=INDEXED_LABEL, featuresCol=SCALED, seed=seed)
@@ -119,17 +123,22 @@ def train_evaluate(objects: DataFrame, seed: int = 123) -> TreeResult:
     return TreeResult(model, predictions, n_train, n_test, auc)
 
 
-def run_tree(spark: SparkSession, input_path: str) -> TreeResult:
-    """The default-tree job over labelled objects stored at ``input_path`` (Parquet)."""
-    return train_evaluate(spark.read.parquet(input_path))
+def input_objects(spark: SparkSession, input_path: str, delimited: bool = False) -> DataFrame:
+    """Labelled objects of a Parquet table, or of ``;``-separated files with a header."""
+    return read_delimited(spark, input_path) if delimited else spark.read.parquet(input_path)
+
+
+def run_tree(spark: SparkSession, input_path: str, delimited: bool = False) -> TreeResult:
+    """The default-tree job over labelled objects stored at ``input_path``."""
+    return train_evaluate(input_objects(spark, input_path, delimited))
 
 
 _TREES: dict[tuple[str, str], TreeResult] = {}
 
 
 def default_tree(spark: SparkSession, tables_dir: str) -> TreeResult:
-    """The default tree of a tables folder's sky objects, fitted once per application."""
-    key = (spark.sparkContext.applicationId, table_path(tables_dir, "sky_objects"))
+    """The default tree of a tables folder's sky objects, fitted once for each state of their files."""
+    key = (spark.sparkContext.applicationId, storage.files_state(spark, table_path(tables_dir, "sky_objects")))
     with _STORES_LOCK:
         if key not in _TREES:
             _TREES[key] = train_evaluate(read_table(spark, tables_dir, "sky_objects"))
@@ -185,6 +194,7 @@ def select_models(
     """Tune, save and report the tree and forest families; see the module docstring."""
     if storage.exists(spark, output) and not overwrite:
         raise FileExistsError(f"model store {output} exists; pass overwrite=True to replace it")
+    storage.write_text(spark, f"{output}/{STATE}", "being written", overwrite=True)
     features = feature_names(objects.schema)
     # Fitting the label order and the scaler, the medians and the prepared rows all read these.
     rows = eligible(objects, features).select(KEY, LABEL, *features).persist(StorageLevel.MEMORY_AND_DISK)
@@ -197,6 +207,8 @@ def select_models(
 
     medians = rows.select(*features).approxQuantile(features, [0.5], 0.001)
     write_json(spark, f"{output}/feature_defaults.json", {f: m[0] for f, m in zip(features, medians)}, overwrite)
+    prepared.count()  # from here on only the prepared rows are read
+    rows.unpersist()
 
     evaluator = auc_evaluator()
 
@@ -227,7 +239,6 @@ def select_models(
             results = list(pool.map(tune, families))
     finally:
         prepared.unpersist()
-        rows.unpersist()
     report_rows = [row for row, _ in results]
     models = {family: best for family, (_, best) in zip(families, results)}
 
@@ -235,23 +246,22 @@ def select_models(
         report_rows, "model string, max_depth int, max_bins int, params map<string,string>, auc double"
     )
     write_report(report, f"{output}/report", overwrite)
-    storage.write_text(spark, f"{output}/_COMPLETE", "", overwrite=True)
+    storage.write_text(spark, f"{output}/{STATE}", COMPLETE, overwrite=True)
     return Selection(output, spark.read.schema(report.schema).json(f"{output}/report"), models, prep)
 
 
-def run_model_selection(spark: SparkSession, input_path: str, output: str, overwrite: bool = False) -> Selection:
-    """The model-selection job over labelled objects stored at ``input_path`` (Parquet), saving
+def run_model_selection(spark: SparkSession, input_path: str, output: str, overwrite: bool = False, delimited: bool = False) -> Selection:
+    """The model-selection job over labelled objects stored at ``input_path``, saving
     the preparation, the best models, their parameters and the report under ``output``."""
-    return select_models(spark, spark.read.parquet(input_path), output, overwrite=overwrite)
+    return select_models(spark, input_objects(spark, input_path, delimited), output, overwrite=overwrite)
 
 
 _STORES: dict[tuple[str, str], Selection] = {}
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> Selection:
-    """The model store trained on a tables folder's sky objects, trained once per application."""
-    source = table_path(tables_dir, "sky_objects")
-    key = (spark.sparkContext.applicationId, source)
+    """The model store trained on a tables folder's sky objects, trained once for each state of their files."""
+    key = (spark.sparkContext.applicationId, storage.files_state(spark, table_path(tables_dir, "sky_objects")))
     with _STORES_LOCK:
         if key not in _STORES:
             root = fresh_dir(spark, "model-store")

@@ -8,12 +8,13 @@ share of all tokens costs one row per task in the exchange.  Whitespace mode is
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.tokens import is_blank, space_tokens, whitespace_tokens
-from corvid.operators.aggregate import ranked_top_k, spread, top_k_per_group
+from corvid.operators.aggregate import ranked_top_k, top_k_per_group
 from corvid.session import fresh_dir
 from corvid.sources import storage
 from corvid.sources.counts import (
@@ -23,8 +24,11 @@ from corvid.sources.counts import (
     write_counts_tuples,
 )
 from corvid.sources.tables import read_table
+from corvid.sources.text import read_lines
 
 MODES = ("whitespace", "space")
+#: Words that the sketch of frequent words keeps track of.
+TRACKED_WORDS = 100_000
 
 
 def tokens_of(text: Column, mode: str = "whitespace") -> Column:
@@ -44,13 +48,13 @@ def tokenize(lines: DataFrame, mode: str = "whitespace", keep=("file_id", "line_
 
 def word_counts(lines: DataFrame, mode: str = "whitespace", text: str = "value") -> DataFrame:
     """word, count: occurrences of every distinct token."""
-    words = spread(lines.select(text)).select(F.explode(tokens_of(F.col(text), mode)).alias("word"))
+    words = lines.select(text).select(F.explode(tokens_of(F.col(text), mode)).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def word_counts_per_file(lines: DataFrame, text: str = "value") -> DataFrame:
     """file_id, word, count of whitespace tokens."""
-    words = spread(lines.select("file_id", text)).select("file_id", F.explode(whitespace_tokens(F.col(text))).alias("word"))
+    words = lines.select("file_id", text).select("file_id", F.explode(whitespace_tokens(F.col(text))).alias("word"))
     return words.groupBy("file_id", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -70,7 +74,7 @@ def mode_differences(lines: DataFrame, text: str = "value") -> DataFrame:
         F.transform(whitespace_tokens(F.col(text)), lambda t: F.struct(t.alias("w"), F.lit(1).alias("ws"), F.lit(0).alias("sp"))),
         F.transform(space_tokens(F.col(text)), lambda t: F.struct(t.alias("w"), F.lit(0).alias("ws"), F.lit(1).alias("sp"))),
     )
-    exploded = spread(lines.select(text)).select(F.explode(tagged).alias("t"))
+    exploded = lines.select(text).select(F.explode(tagged).alias("t"))
     counts = exploded.groupBy(F.col("t.w").alias("word")).agg(
         F.sum("t.ws").cast("long").alias("count_whitespace"), F.sum("t.sp").cast("long").alias("count_space")
     )
@@ -102,76 +106,87 @@ def non_blank_lines(lines: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------------- count files on storage
 
-def count_words_to_tsv(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Whitespace word counts of the text lines at ``input_path`` written as TSV to ``output_path``.
+def _counted_once(lines: DataFrame, mode: str) -> DataFrame:
+    """Word counts stored in the shared folder, to be both written out and returned."""
+    spark = lines.sparkSession
+    path = fresh_dir(spark, "word-counts")
+    word_counts(lines, mode).write.parquet(path)
+    return spark.read.parquet(path)
 
-    Fails if the output folder exists.  Returns the counts read back from the written files, so
-    using the result does not tokenize the input a second time.
+
+def input_lines(spark: SparkSession, input_path: str, text_files: bool = False) -> DataFrame:
+    """value: the lines of a Parquet table with that column, or of a folder of text files."""
+    return (read_lines(spark, input_path) if text_files else spark.read.parquet(input_path)).select("value")
+
+
+def count_words_to_tsv(spark: SparkSession, input_path: str, output_path: str, text_files: bool = False) -> DataFrame:
+    """Whitespace word counts of the lines at ``input_path``, also written as TSV to ``output_path``.
+
+    ``text_files`` reads text files instead of Parquet.  Fails if the output folder exists.
     """
-    lines = spark.read.parquet(input_path).select("value")
-    write_counts_tsv(word_counts(lines, "whitespace"), output_path)
-    return read_counts_tsv(spark, output_path)
+    counts = _counted_once(input_lines(spark, input_path, text_files), "whitespace")
+    write_counts_tsv(counts, output_path)
+    return counts
 
 
-def count_words_to_tuples(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Space-mode word counts written as Python tuple lines; returns them read back."""
-    lines = spark.read.parquet(input_path).select("value")
-    write_counts_tuples(word_counts(lines, "space"), output_path)
-    return read_count_tuples(spark, output_path).where("valid").select("word", "count")
+def count_words_to_tuples(spark: SparkSession, input_path: str, output_path: str, text_files: bool = False) -> DataFrame:
+    """Space-mode word counts, also written as Python tuple lines to ``output_path``."""
+    counts = _counted_once(input_lines(spark, input_path, text_files), "space")
+    write_counts_tuples(counts, output_path)
+    return counts
 
 
 def merge_increment(spark: SparkSession, table_root: str, increment: DataFrame, increment_id: str) -> DataFrame:
     """Upsert the counts of ``increment`` (word, count) into the count table at ``table_root``.
 
-    The table is kept as versions ``v=<n>`` under ``table_root``; merging writes version n+1 as a
-    full outer join of version n with the increment's counts (counts added, new words inserted).
-    Before writing, ``_applied/`` records the increment and the version it produces, so a rerun
-    after a failure finishes that same version, and a rerun after success is a no-op.  One writer
-    at a time.  Returns the current table.
+    A version of the table is a data folder and one small file that names it and lists every
+    increment merged so far.  Merging writes a new data folder, a full outer join of the current
+    counts with the increment's, and then that file, so counts and list change together: whatever
+    was interrupted before is merged by its rerun, and a rerun after success changes nothing.  One
+    writer at a time.  Returns the current table.
     """
-    marker = f"{table_root}/_applied/{_marker_name(increment_id)}"
-    if storage.exists(spark, marker):
-        target = json.loads(storage.read_text(spark, marker))["version"]
-        if storage.exists(spark, f"{table_root}/v={target}/_SUCCESS"):
-            return current_count_table(spark, table_root)
-    else:
-        target = _latest_version(spark, table_root) + 1
-        storage.write_text(spark, marker, json.dumps({"increment": increment_id, "version": target}))
-    current = spark.read.parquet(f"{table_root}/v={target - 1}")
-    merged = (
-        current.join(increment.withColumnRenamed("count", "added"), "word", "full_outer")
-        .select("word", (F.coalesce("count", F.lit(0)) + F.coalesce("added", F.lit(0))).cast("long").alias("count"))
-    )
-    # Only this increment ever writes this version; a failed earlier attempt is replaced.
-    merged.write.mode("overwrite").parquet(f"{table_root}/v={target}")
+    version = _current_version(spark, table_root)
+    if version is None:
+        raise FileNotFoundError(f"no count table at {table_root}")
+    if increment_id not in version["applied"]:
+        current = spark.read.parquet(f"{table_root}/{version['data']}")
+        added = increment.select("word", F.col("count").alias("added"))
+        total = F.coalesce("count", F.lit(0)) + F.coalesce("added", F.lit(0))
+        merged = current.join(added, "word", "full_outer").select("word", total.cast("long").alias("count"))
+        _write_version(spark, table_root, merged, [*version["applied"], increment_id])
     return current_count_table(spark, table_root)
 
 
 def create_count_table(spark: SparkSession, table_root: str, counts: DataFrame) -> None:
     """Write the initial version of a count table; fails if the table exists."""
-    counts.select("word", F.col("count").cast("long")).write.mode("errorifexists").parquet(f"{table_root}/v=0")
+    if _current_version(spark, table_root) is not None:
+        raise FileExistsError(f"count table {table_root} exists")
+    _write_version(spark, table_root, counts.select("word", F.col("count").cast("long")), [])
 
 
 def current_count_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The newest committed version of a count table."""
-    return spark.read.parquet(f"{table_root}/v={_latest_version(spark, table_root)}")
-
-
-def _latest_version(spark: SparkSession, table_root: str) -> int:
-    versions = [
-        int(name[2:])
-        for name in storage.child_names(spark, table_root)
-        if name.startswith("v=") and storage.exists(spark, f"{table_root}/{name}/_SUCCESS")
-    ]
-    if not versions:
+    version = _current_version(spark, table_root)
+    if version is None:
         raise FileNotFoundError(f"no count table at {table_root}")
-    return max(versions)
+    return spark.read.parquet(f"{table_root}/{version['data']}")
 
 
-def _marker_name(increment_id: str) -> str:
-    import hashlib
+def _write_version(spark: SparkSession, table_root: str, counts: DataFrame, applied: list[str]) -> None:
+    data = f"data-{uuid.uuid4().hex}"
+    counts.write.parquet(f"{table_root}/{data}")
+    number = 1 + max([-1, *(int(name) for name in storage.child_names(spark, f"{table_root}/versions"))])
+    storage.write_text(spark, f"{table_root}/versions/{number}", json.dumps({"data": data, "applied": applied}))
 
-    return hashlib.sha1(increment_id.encode("utf-8")).hexdigest()
+
+def _current_version(spark: SparkSession, table_root: str) -> dict | None:
+    """The last version whose file was written to its end."""
+    for number in sorted((int(name) for name in storage.child_names(spark, f"{table_root}/versions")), reverse=True):
+        try:
+            return json.loads(storage.read_text(spark, f"{table_root}/versions/{number}"))
+        except json.JSONDecodeError:
+            continue
+    return None
 
 
 # ------------------------------------------------------------------------- jobs over a tables dir
@@ -184,7 +199,7 @@ def multiline_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """word, count of space-mode tokens of a multi-line text column (line ends break tokens)."""
     from corvid.functions.tokens import multiline_space_tokens
 
-    words = spread(docs.select(text)).select(F.explode(multiline_space_tokens(F.col(text))).alias("word"))
+    words = docs.select(text).select(F.explode(multiline_space_tokens(F.col(text))).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -200,7 +215,7 @@ def top_words_per_language(docs: DataFrame, k: int = 10, text: str = "text", gro
 
     Whitespace tokens break at line ends too, so multi-line texts need no special handling.
     """
-    words = spread(docs.select(group, text)).select(group, F.explode(whitespace_tokens(F.col(text))).alias("word"))
+    words = docs.select(group, text).select(group, F.explode(whitespace_tokens(F.col(text))).alias("word"))
     counts = words.groupBy(group, "word").agg(F.count(F.lit(1)).alias("count"))
     ranked = top_k_per_group(counts, [group], k, [F.col("count").desc(), F.col("word").asc()])
     return ranked.select(group, F.col("rank").cast("int"), "word", "count")
@@ -303,23 +318,21 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.0
 
     Each task merges its tokens into a sketch of a few kilobytes; only sketches are shuffled.
     """
-    words = spread(_lines(spark, tables_dir).select("value")).select(F.explode(whitespace_tokens(F.col("value"))).alias("w"))
+    words = _lines(spark, tables_dir).select("value").select(F.explode(whitespace_tokens(F.col("value"))).alias("w"))
     return words.agg(F.approx_count_distinct("w", rsd).cast("double").alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, support: float = 0.00075) -> DataFrame:
-    """word, est_count for words holding at least ``support`` of all tokens.
+    """word, est_count for words holding about ``support`` of all tokens or more.
 
-    The counts come from one pass over the lines (partial aggregation, so frequent words are
-    combined map-side); the total is summed from the aggregated counts, whose exchange Spark
-    reuses, as a scalar subquery.  Reported counts are exact, so the threshold sits halfway
-    between the shares a frequent-word report must and must not include.
+    Each task keeps a sketch of its frequent words, and only sketches are shuffled.  With the
+    tracked words below, estimates are off by less than 0.00005 of all tokens.
     """
-    counts = word_counts(_lines(spark, tables_dir))
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.where(F.col("count") >= total * F.lit(support)).select(
-        "word", F.col("count").cast("double").alias("est_count")
-    )
+    words = _lines(spark, tables_dir).select(F.explode(whitespace_tokens(F.col("value"))).alias("w"))
+    most = int(1 / support) + 1
+    found = words.agg(F.expr(f"approx_top_k(w, {most}, {TRACKED_WORDS})").alias("top"), F.count("*").alias("total"))
+    each = found.select("total", F.explode("top").alias("t")).where(F.col("t.count") >= F.col("total") * F.lit(support))
+    return each.select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_count"))
 
 
 def word_count_incremental(
@@ -329,7 +342,7 @@ def word_count_incremental(
     lines = _lines(spark, tables_dir)
     cut = F.to_timestamp(F.lit(cutoff))
     table_root = table_root or fresh_dir(spark, "word-count-table")
-    if not storage.child_names(spark, table_root):
+    if _current_version(spark, table_root) is None:
         create_count_table(spark, table_root, word_counts(lines.where(F.col("loaded_at") < cut)))
     increment = word_counts(lines.where(F.col("loaded_at") >= cut))
     return merge_increment(spark, table_root, increment, f"text_lines loaded_at >= {cutoff}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.pytuple import clean_tuple_line, python_tuple_line, with_tuple_fields
 
-_TSV_LINE = r"^(.*)\t(0|[1-9][0-9]*)$"
+_TSV_LINE = r"(?s)^(.*)\t(0|[1-9][0-9]*)\z"
 
 
 def write_counts_tsv(counts: DataFrame, path: str, word: str = "word", count: str = "count") -> None:
@@ -34,9 +34,10 @@ def write_counts_tsv(counts: DataFrame, path: str, word: str = "word", count: st
 def read_counts_tsv(spark: SparkSession, path: str) -> DataFrame:
     """word, count of every line of a TSV count folder (split at the last tab).
 
-    A line that is not ``word<TAB>count`` reads as null word and count.
+    A line that is not ``word<TAB>count`` reads as null word and count.  The text reader drops a
+    byte-order mark that starts a file, so a first word that begins with U+FEFF comes back without it.
     """
-    lines = spark.read.text(path).withColumn("_ok", F.col("value").rlike(_TSV_LINE))
+    lines = spark.read.text(path, lineSep="\n").withColumn("_ok", F.col("value").rlike(_TSV_LINE))
     return lines.select(
         F.when(F.col("_ok"), F.regexp_extract("value", _TSV_LINE, 1)).alias("word"),
         F.when(F.col("_ok"), F.regexp_extract("value", _TSV_LINE, 2).try_cast("long")).alias("count"),

@@ -13,23 +13,30 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+def _path(folder: str) -> str:
+    """A folder on the local file system without its scheme, which has several spellings."""
+    return "/" + folder.removeprefix("file:").lstrip("/") if folder.startswith(("file:", "/")) else folder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the driver and all executors share.
 
-    The checkpoint folder of the Spark context if one is set, else ``spark.checkpoint.dir``.  A
-    local session without either gets a private folder; on a cluster that is an error, since
-    executors would not find each other's files there.
+    ``spark.checkpoint.dir``, or the checkpoint folder of the Spark context where the caller has
+    set another one.  A local session without either gets a private folder; on a cluster that is
+    an error, since executors would not find each other's files there.
     """
     context = spark.sparkContext
-    configured = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        if context.getCheckpointDir() is None:
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured and (current is None or _path(current).startswith(_path(configured.rstrip("/")) + "/")):
+        if current is None:
             context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="corvid-checkpoints-"))
-    return context.getCheckpointDir()
+    if current is None:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="corvid-checkpoints-"))
+        return _path(context.getCheckpointDir())
+    return current
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -85,25 +85,21 @@ def test_delimited_inference(spark, scratch):
     assert profile == [("id", "bigint", 0), ("n", "int", 0), ("x", "double", 1), ("bad", "string", 0), ("type", "string", 1)]
 
 
-def test_an_interrupted_merge_is_finished_by_the_rerun(spark, sf001, scratch):
-    import json
-
+def test_an_interrupted_merge_loses_no_increment(spark, scratch):
     from corvid.sources import storage
 
+    def counts(*rows):
+        return spark.createDataFrame(rows, "word string, count long")
+
     root = scratch("wc-table-interrupted")
-    lines = spark.read.parquet(f"{sf001}/text_lines.parquet")
-    half, rest = lines.randomSplit([0.5, 0.5], seed=3)
-    words.create_count_table(spark, root, words.word_counts(half))
-    # as if a run had recorded the increment and stopped before writing its version
-    increment_id = "second half"
-    storage.write_text(
-        spark, f"{root}/_applied/{words._marker_name(increment_id)}", json.dumps({"increment": increment_id, "version": 1})
-    )
-    merged = words.merge_increment(spark, root, words.word_counts(rest), increment_id)
-    again = words.merge_increment(spark, root, words.word_counts(rest), increment_id)
-    full = words.word_counts(lines)
-    for table in (merged, again):
-        assert table.exceptAll(full).count() == 0 and full.exceptAll(table).count() == 0
+    counts(("lost", 1)).write.parquet(f"{root}/data-unfinished")  # a first write that stopped
+    words.create_count_table(spark, root, counts(("a", 1)))
+    # increment A stopped while it committed; B is merged, then A runs again, and once more
+    storage.write_text(spark, f"{root}/versions/1", "")
+    words.merge_increment(spark, root, counts(("a", 2), ("b", 1)), "B")
+    for _ in range(2):
+        table = words.merge_increment(spark, root, counts(("a", 4), ("c", 1)), "A")
+        assert sorted(map(tuple, table.collect())) == [("a", 7), ("b", 1), ("c", 1)]
 
 
 def test_documents_read_with_the_declared_schema(spark, scratch):

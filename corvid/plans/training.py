@@ -341,6 +341,7 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_dir(spark, "model-roundtrip")
     save_model(selection.preparation, f"{folder}/pipeline")
     save_model(selection.models["rf"], f"{folder}/rf")
+    storage.write_text(spark, f"{folder}/{STATE}", COMPLETE)
     reloaded = load_model(spark, folder, "rf")
     objects = read_table(spark, tables_dir, "sky_objects")
     features = selection.preparation.stages[1].getInputCols()

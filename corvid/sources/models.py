@@ -7,7 +7,7 @@ Layout under a store folder::
     dt/params.json, ...       every parameter of the model and its test AUC
     dt/tuning.json, ...       validation AUC of every grid point tried
     feature_defaults.json     training medians, for request formats that lack a feature
-    _COMPLETE                 written last
+    _STATE                    says "complete" once all is written
 
 Saving never overwrites unless asked to.
 """

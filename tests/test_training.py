@@ -28,7 +28,7 @@ def test_report_has_both_families_and_the_store_layout(spark, selection):
         saved = json.loads(storage.read_text(spark, f"{selection.root}/{family}/params.json"))
         assert saved["AUC"] == pytest.approx(r.auc) and saved["maxDepth"] == r.max_depth
     assert rows["rf"].params["numTrees"] == "20"
-    for part in ("pipeline", "dt", "rf", "feature_defaults.json", "_COMPLETE"):
+    for part in ("pipeline", "dt", "rf", "feature_defaults.json", "_STATE"):
         assert storage.exists(spark, f"{selection.root}/{part}")
 
 
@@ -176,4 +176,4 @@ def test_store_is_replaced_only_when_asked(spark, tiny, scratch):
         training.select_models(spark, objects_df, root, depths=(3,), bins=(10,))
     second = training.select_models(spark, objects_df, root, overwrite=True, depths=(3,), bins=(10,))
     assert {r.model for r in second.report.collect()} == {"dt", "rf"}
-    assert first.root == second.root and storage.exists(spark, f"{root}/_COMPLETE")
+    assert first.root == second.root and storage.exists(spark, f"{root}/_STATE")

@@ -16,6 +16,7 @@ between checkpoints is decoded as a row of its own.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -26,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corvid.llm.remembered import Remembered
 from corvid.llm.stored import stored
 
 LANES = 512
 BLOCK_TOKENS = 1 << 18
 CHECKPOINT_TOKENS = 1 << 16
-#: Entries after which a worker forgets the ids of the strings it has seen.
+#: Strings whose ids a worker remembers, and as many again in reserve.
 MEMORY = 400_000
 _LOW = 1 << 31
 _BLOCK = "part int, block int, start long, doc_ids array<long>, lengths array<int>, ids binary"
@@ -96,28 +98,29 @@ class RangeCoder:
         return out, states
 
 
-class _Words(dict):
-    """Remembers the ids, as bytes, of strings between spaces."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
-        self[word] = ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
+#: An ASCII letter before an ASCII mark or digit.
+_WORD_END = re.compile(r"([A-Za-z])(?=[!-@\[-`{-~])")
+_TOKENIZERS: dict[str, Remembered] = {}
 
 
 def word_tokenizer(content: str) -> Callable[[str], bytes]:
-    """Encodes texts by a tokenizer file whose tokens never hold or depend on a space.
+    """Encodes texts by a tokenizer file that drops white space and ends tokens where letters end.
 
-    Such a tokenizer drops white space before it merges, so the ids of a text are those of its
-    parts between spaces, and the same parts come again and again.
+    With such a tokenizer the ids of a text are those of its words and marks, and the same ones come
+    again and again.  A text that may name a special token is cut at spaces only.  The ids are
+    remembered for as long as the process lives.
     """
-    memory = _Words(Tokenizer.from_str(content))
-    return lambda text: b"".join([memory[word] for word in text.split(" ")])
+    if content not in _TOKENIZERS:
+        tokenizer = Tokenizer.from_str(content)
+        _TOKENIZERS.clear()
+        _TOKENIZERS[content] = Remembered(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), MEMORY)
+    memory = _TOKENIZERS[content]
+
+    def encode(text: str) -> bytes:
+        parts = text if "<|" in text else _WORD_END.sub(r"\1 ", text.replace("\n", " "))
+        return b"".join([memory[part] for part in parts.split(" ")])
+
+    return encode
 
 
 def _blocks(tokenizer_file: str, end_id: int):

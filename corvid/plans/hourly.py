@@ -13,10 +13,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.timeparse import date_utc, hour_start_utc, hour_utc, iso_weekday_utc, parse_text_instant
+from corvid.functions.timeparse import MICROS_PER_HOUR, date_utc, hour_start_utc, hour_utc, iso_weekday_utc, parse_text_instant
 from corvid.operators.aggregate import busiest_first, count_by
 from corvid.session import fresh_dir
 from corvid.sources.documents import read_documents
@@ -24,6 +24,8 @@ from corvid.sources.tables import INCIDENT_DOCS, read_table, table_path
 
 log = logging.getLogger(__name__)
 
+HOURS_PER_WEEK = 168
+
 
 # ----------------------------------------------------------------------------- incident documents
 
@@ -161,6 +163,22 @@ def calls_per_clock_hour(calls: DataFrame) -> DataFrame:
     return count_by(timed.select(hour_start_utc("cdatetime").alias("window_start")), "window_start")
 
 
+def calls_against_usual(calls: DataFrame) -> DataFrame:
+    """district, hour_start, N, usual: calls per district and clock hour against a usual week.
+
+    ``usual`` is the district's mean over every hour of the table's time span with the same UTC
+    weekday and hour of day, hours without calls included.  How many such hours the span holds
+    follows from its ends, so no calendar is joined.  Copies of a call count once.
+    """
+    timed = calls.where(F.col("cdatetime").isNotNull()).select("call_id", "district", hour_start_utc("cdatetime").alias("hour_start"))
+    hour = (F.unix_micros("hour_start") / MICROS_PER_HOUR).cast("long")
+    first, last = (F.lit(end).cast("long") for end in timed.agg(F.min(hour), F.max(hour)).first())
+    weeks = F.floor((last - hour) / HOURS_PER_WEEK) + F.floor((hour - first) / HOURS_PER_WEEK) + 1
+    same_hours = Window.partitionBy("district", F.pmod(hour, F.lit(HOURS_PER_WEEK)))
+    counts = count_by(timed.dropDuplicates(["call_id"]), "district", "hour_start")
+    return counts.withColumn("usual", F.sum("N").over(same_hours) / weeks)
+
+
 # ------------------------------------------------------------------------- jobs over a tables dir
 
 def hourly_counts_from_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,6 +245,11 @@ def hourly_counts_by_call_type(spark: SparkSession, tables_dir: str) -> DataFram
     return call_type_hours(read_table(spark, tables_dir, "dispatch_calls"))
 
 
+def calls_against_usual_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's dispatch calls per clock hour and its usual number, to expose surges."""
+    return calls_against_usual(read_table(spark, tables_dir, "dispatch_calls"))
+
+
 def busiest_hour_per_district_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each district's UTC hour with the most dispatch calls."""
     return busiest_hour_per_district(read_table(spark, tables_dir, "dispatch_calls"))
@@ -302,6 +325,16 @@ SELECT district, hour, N FROM (
         FROM dispatch_calls WHERE cdatetime IS NOT NULL GROUP BY 1, 2))
 WHERE rn = 1"""
 
+CALLS_AGAINST_USUAL_SQL = f"""
+WITH hours AS (
+  SELECT district, CAST(date_trunc('hour', {_CALL_TIME}) AS TIMESTAMP) AS hour_start, count(*) AS N
+  FROM (SELECT DISTINCT call_id, district, cdatetime FROM dispatch_calls WHERE cdatetime IS NOT NULL) GROUP BY 1, 2),
+span AS (SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS h FROM hours),
+slots AS (SELECT isodow(h) AS weekday, hour(h) AS hour, count(*) AS weeks FROM span GROUP BY 1, 2)
+SELECT district, hour_start, N,
+       CAST(sum(N) OVER (PARTITION BY district, weekday, hour) AS DOUBLE) / weeks AS usual
+FROM hours JOIN slots ON weekday = isodow(hour_start) AND hour = hour(hour_start)"""
+
 CALLS_PER_CLOCK_HOUR_SQL = f"""
 SELECT CAST(date_trunc('hour', {_CALL_TIME}) AS TIMESTAMP) AS window_start, count(*) AS N
 FROM dispatch_calls WHERE cdatetime IS NOT NULL GROUP BY 1"""

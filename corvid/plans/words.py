@@ -99,6 +99,23 @@ def top_words_per_file(per_file: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("file_id", F.col("rank").cast("int"), "word", "count")
 
 
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """file_id, rank, word, score: the k words most typical of each file compared with all files.
+
+    The score is the word's count in the file times ln(files / files with the word), so a word of
+    every file never appears.  Scores that differ by rounding errors only are ties, broken by word.
+    """
+    path = fresh_dir(lines.sparkSession, "words-per-file")
+    word_counts_per_file(lines).write.parquet(path)
+    counts = lines.sparkSession.read.parquet(path)
+    n_files = counts.select("file_id").distinct().count()
+    # Words of every file leave before the join, where they would be its largest keys.
+    rarity = counts.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") < n_files)
+    scored = counts.join(rarity, "word").select("file_id", "word", (F.col("count") * F.ln(F.lit(float(n_files)) / F.col("n"))).alias("score"))
+    ranked = top_k_per_group(scored, ["file_id"], k, [F.round("score", 9).desc(), F.col("word").asc()])
+    return ranked.select("file_id", F.col("rank").cast("int"), "word", "score")
+
+
 def non_blank_lines(lines: DataFrame) -> DataFrame:
     """file_id, line_no, value of lines holding a character other than space, tab, LF, VT, FF, CR."""
     return lines.where(~is_blank("value")).select("file_id", "line_no", "value")
@@ -288,6 +305,11 @@ def top_words_per_file_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_words_per_file(word_counts_per_file(_lines(spark, tables_dir)))
 
 
+def file_keywords_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words most typical of each file of text_lines."""
+    return file_keywords(_lines(spark, tables_dir))
+
+
 def tokenizer_mode_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words whose counts differ between the whitespace and space tokenizers."""
     return mode_differences(_lines(spark, tables_dir))
@@ -385,6 +407,14 @@ SELECT file_id, rank, word, count FROM (
   FROM ({WORD_COUNTS_PER_FILE_SQL}))
 WHERE rank <= 10"""
 
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS ({WORD_COUNTS_PER_FILE_SQL}),
+rarity AS (SELECT word, count(*) AS n, (SELECT count(DISTINCT file_id) FROM counts) AS n_files FROM counts GROUP BY word),
+scored AS (SELECT file_id, word, count * ln(n_files / n) AS score FROM counts JOIN rarity USING (word) WHERE n < n_files)
+SELECT file_id, rank, word, score FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank FROM scored)
+WHERE rank <= 10"""
+
 MODE_DIFFERENCES_SQL = f"""
 SELECT coalesce(w.word, s.word) AS word, coalesce(w.count, 0) AS count_whitespace, coalesce(s.count, 0) AS count_space
 FROM ({WHITESPACE_WORD_COUNTS_SQL}) w FULL OUTER JOIN ({SPACE_WORD_COUNTS_SQL}) s ON w.word = s.word

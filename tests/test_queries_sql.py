@@ -20,6 +20,8 @@ CASES = [
     (hourly.weekday_hour_counts, hourly.CALL_WEEKDAY_HOURS_SQL),
     (hourly.daily_counts, hourly.CALL_DAYS_SQL),
     (hourly.busiest_hour_per_district_table, hourly.BUSIEST_HOUR_PER_DISTRICT_SQL),
+    (hourly.calls_against_usual_table, hourly.CALLS_AGAINST_USUAL_SQL),
+    (words.file_keywords_table, words.FILE_KEYWORDS_SQL),
     (hourly.hourly_counts_by_call_type, hourly.CALL_TYPE_HOURS_SQL),
     (jobs.hourly_counts_stream, hourly.CALL_HOUR_HISTOGRAM_SQL),
     (jobs.calls_per_clock_hour_stream, hourly.CALLS_PER_CLOCK_HOUR_SQL),

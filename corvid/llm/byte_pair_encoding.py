@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -20,27 +20,15 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
+from corvid.llm.remembered import Remembered
+
 #: The split pattern of the rank files; each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Entries after which a memory of encoded strings is emptied.
-MEMORY = 400_000
+#: Strings of each kind whose ids are remembered, and as many again in reserve.
+MEMORY = 300_000
 _NEVER = 1 << 60
 
 
-class _Memory(dict):
-    """Remembers ``make(key)`` for the keys asked for, up to a bound."""
-
-    def __init__(self, make: Callable, bound: int = MEMORY):
-        super().__init__()
-        self.make, self.bound = make, bound
-
-    def __missing__(self, key):
-        if len(self) >= self.bound:
-            self.clear()
-        self[key] = value = self.make(key)
-        return value
-
-
 class BytePairEncoder:
     """Encodes and decodes texts by a table of token ranks."""
 
@@ -55,11 +43,11 @@ class BytePairEncoder:
             if len(token) == 1 or self._halves[rank]:
                 self._automaton.add_word(token.decode("latin-1"), rank)
         self._automaton.make_automaton()
-        self._shorter = _Memory(self._longest_prefix)
-        self._adjacent = _Memory(lambda pair: self._may_stand_together(*pair))
-        self._pieces = _Memory(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), MEMORY // 4)
-        self._strings = _Memory(lambda text: b"".join([self._pieces[piece] for piece in self._split(text)]))
-        self._spaced = _Memory(lambda text: self._strings.make(" " + text))
+        self._shorter = Remembered(self._longest_prefix, MEMORY)
+        self._adjacent = Remembered(lambda pair: self._may_stand_together(*pair), MEMORY)
+        self._pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), MEMORY)
+        self._strings = Remembered(lambda text: b"".join([self._pieces[piece] for piece in self._split(text)]), MEMORY)
+        self._spaced = Remembered(lambda text: self._strings.make(" " + text), MEMORY)
 
     def _last_merge(self, token: bytes) -> tuple[int, int] | None:
         """The two tokens whose merge gives ``token``; None if merging never gives it."""

@@ -4,8 +4,10 @@ The words of a document give its set of shingles, and two documents are linked w
 similarity of their sets reaches the threshold.  Candidates come from independent random trees:
 at each node a tree chooses one or two positions of the documents' minwise signatures, and a
 document moves to the child named by its token there, so similar documents stay together with a
-chance of their similarity per level.  Nodes that have become small are compared exhaustively;
-larger ones branch further.
+chance of their similarity per level.  Nodes that have become small are compared exhaustively.
+In a larger node every document is held against one of them, the leader.  A group of near copies is
+settled by that; documents unlike the leader are compared with the whole node in blocks, and only
+nodes with too many of them branch further, several times over, so that no pair is lost on the way.
 
 What is compared shrinks first, so that a group of copies costs no more than its members:
 
@@ -35,12 +37,18 @@ POSITIONS = 64
 #: Independent trees.  A pair of similarity 0.8 meets in a leaf of one tree with a chance of 0.64,
 #: and in one of twelve with a chance above 0.99999.
 TREES = 12
+#: Times that a node branches anew when it is too large to compare.  A pair of similarity 0.8 is then
+#: lost with a chance below 0.00001 in all trees together, however often its nodes branch.
+BRANCH_AGAIN = 3
 #: Levels that each tree branches before its nodes are counted.
 LEVELS = 3
 #: Share of nodes that choose a second position, which makes up for pairs lost on each level.
 SECOND_CHOICE = 0.25
-#: Most documents of a node that is compared exhaustively.
+#: Most documents of a node that one task compares exhaustively, and the size of a larger one's blocks.
 SMALL_NODE = 1000
+#: Most pairs of a document unlike the leader with any other for which a larger node is compared in
+#: blocks.  The number grows tenfold with each time that nodes branch, so branching comes to an end.
+MOST_PAIRS = 20_000_000
 #: Most shingles of the documents that one task compares on their full sets.
 BLOCK_SHINGLES = 2_000_000
 
@@ -76,7 +84,7 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInPandas(_fingerprints(width), "id long, n_shingles long, key_a long, key_b long, signature binary")
 
 
-def _branches(levels: int, second_choice: float):
+def _branches(levels: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if not len(batch):
@@ -85,7 +93,7 @@ def _branches(levels: int, second_choice: float):
             row, node = np.arange(len(batch)), batch["node"].to_numpy(np.int64).view(np.uint64)
             for _ in range(levels):
                 draw = mix(node)
-                again = np.flatnonzero((draw >> np.uint64(40)).astype(float) < second_choice * 2**24)
+                again = np.flatnonzero((draw >> np.uint64(40)).astype(float) < SECOND_CHOICE * 2**24)
                 row = np.concatenate([row, row[again]])
                 draw = np.concatenate([draw, mix(draw[again] + np.uint64(1))])
                 place = draw % np.uint64(POSITIONS)
@@ -101,10 +109,9 @@ def _families(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.Data
     for batch in batches:
         out = []
         for members in batch["members"]:
-            ids = np.array([m["id"] for m in members])
-            tokens = np.frombuffer(b"".join(m["signature"] for m in members), np.uint16).reshape(len(ids), POSITIONS)
-            order = np.argsort(ids)
-            out += _chains(ids[order], tokens[order], least)
+            ids, order = np.unique([m["id"] for m in members], return_index=True)
+            tokens = np.frombuffer(b"".join(m["signature"] for m in members), np.uint16).reshape(len(members), POSITIONS)
+            out += _chains(ids, tokens[order], least)
         yield pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
 
@@ -123,6 +130,33 @@ def _chains(ids: np.ndarray, tokens: np.ndarray, least: float) -> list[tuple[int
     return links
 
 
+def _against_leader(batches: Iterator[pd.DataFrame], least: float) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        own, leading = (np.frombuffer(b"".join(batch[name]), np.uint16).reshape(len(batch), POSITIONS) for name in ("signature", "leading"))
+        yield batch.drop(columns="leading").assign(near=(own == leading).mean(axis=1) >= least)
+
+
+def _led(large: DataFrame, least: float) -> DataFrame:
+    """Members of large nodes with the ``leader`` of their node and whether they are ``near`` it.
+
+    The leader is drawn by hash, so a group that fills most of a node mostly leads it.
+    """
+    first = F.min(F.struct(F.xxhash64("node", "id").alias("draw"), F.col("id").alias("leader"), F.col("signature").alias("leading")))
+    leaders = stored(large.groupBy("node").agg(first.alias("first")).select("node", "first.leader", "first.leading"), "leaders")
+    rows = large.join(leaders, "node").select("node", "id", "signature", "size", "leader", "leading")
+    judged = rows.mapInPandas(lambda batches: _against_leader(batches, least), "node long, id long, signature binary, size long, leader long, near boolean")
+    return stored(judged, "led-members")
+
+
+def _blocks(mixed: DataFrame) -> DataFrame:
+    """Blocks of ``members`` in which each document unlike its leader meets every other of its node."""
+    def dealt(rows: DataFrame, size: str, name: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.ceil(F.col(size) / SMALL_NODE))
+        return rows.groupBy("node", block.alias(f"{name}_block")).agg(F.collect_list(F.struct("id", "signature")).alias(name))
+
+    return dealt(mixed, "size", "all").join(dealt(mixed.where("not near"), "rest", "unlike"), "node").select(F.concat("all", "unlike").alias("members"))
+
+
 def exact_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join each document to the smallest id reachable over pairs whose full sets agree.
 
@@ -135,13 +169,16 @@ def exact_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
     values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     by_value = np.argsort(values, kind="stable")
     values, owners = values[by_value], owners[by_value]
-    left, links = sizes > 0, []
+    left, links, indexed = sizes > 0, [], len(ids)
     for first in range(len(ids)):
         if not left[first]:
             continue
         left[first], front = False, [first]
         while front:
             one = front.pop()
+            if 2 * left.sum() < indexed:  # linked documents need no more counting
+                held = left[owners]
+                values, owners, indexed = values[held], owners[held], left.sum()
             start, end = np.searchsorted(values, sets[one]), np.searchsorted(values, sets[one], "right")
             counts = end - start
             held = np.repeat(start - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
@@ -160,17 +197,29 @@ def _candidate_links(unique: DataFrame, percent: int) -> DataFrame:
     links = [twins.select(F.col("face").alias("a"), F.col("id").alias("b"))]
     least = percent / 100 - 6 * (0.16 / POSITIONS) ** 0.5 if percent < 100 else 0.75
     trees = F.explode(F.array(*[F.lit(int(x)) for x in _salts(TREES, 3).view(np.int64)]))
-    at, second_choice = faces.select("id", "signature").withColumn("node", trees), SECOND_CHOICE
+    link = "a long, b long"
+    at, most_pairs = faces.select("id", "signature").withColumn("node", trees), MOST_PAIRS
     while True:
-        children = at.select("node", "id", "signature").mapInPandas(_branches(LEVELS, second_choice), "node long, id long")
-        children = stored(children, "tree-nodes") if second_choice == 0 else children
+        children = at.select("node", "id", "signature").mapInPandas(_branches(LEVELS), "node long, id long")
+        children = stored(children, "tree-nodes") if most_pairs > MOST_PAIRS else children
         sizes = stored(children.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "tree-sizes")
         shared = stored(children.join(sizes, "node").join(faces.select("id", "signature"), "id"), "tree-members")
         small = shared.where(F.col("size") <= SMALL_NODE).groupBy("node").agg(F.collect_list(F.struct("id", "signature")).alias("members"))
-        links.append(stored(small.select("members").mapInPandas(lambda batches: _families(batches, least), "a long, b long").distinct(), "family-links"))
-        at, second_choice = shared.where(F.col("size") > SMALL_NODE), 0
+        links.append(stored(small.select("members").mapInPandas(lambda batches: _families(batches, least), link).distinct(), "family-links"))
+        large = shared.where(F.col("size") > SMALL_NODE)
+        if large.isEmpty():
+            break
+        led = _led(large, least)
+        links.append(led.where("near and id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
+        rests = stored(led.where("not near").groupBy("node").agg(F.count("*").alias("rest")), "unlike-leader")
+        mixed = led.join(rests, "node")
+        few = F.col("size") * F.col("rest") <= most_pairs
+        links.append(stored(_blocks(mixed.where(few)).mapInPandas(lambda batches: _families(batches, least), link).distinct(), "block-links"))
+        at = mixed.where(~few)
         if at.isEmpty():
             break
+        at = at.withColumn("node", F.explode(F.array(*[F.xxhash64("node", F.lit(k)) for k in range(BRANCH_AGAIN)])))
+        most_pairs = 10 * max(most_pairs, 1)
     out = links[0]
     for more in links[1:]:
         out = out.union(more)

@@ -90,6 +90,15 @@ def test_sliding_entropy_and_allow_list(spark):
     assert [[(s.start, s.end) for s in row.added] for row in found] == [[(4, 26)], [], [], []]
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789abcdef", "0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz234567", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"])
+def test_random_keys_of_every_alphabet_are_found(spark, alphabet):
+    # The keys are made up for the test.
+    draw = random.Random(4)
+    keys = ["1" + "".join(draw.choices(alphabet, k=19)) for _ in range(1000)]
+    found = find_secrets(spark.createDataFrame([*enumerate(keys)], SCHEMA)).where(F.size("added") > 0).count()
+    assert found >= 975
+
+
 def test_transfers_move_the_least():
     for sizes, capacities in (([100, 0, 0], [34, 33, 33]), ([50] * 4, [100, 100]), ([10, 30], [20, 10, 10]), ([], [0, 0]), ([5, 9, 1], [5, 5, 5])):
         flows = least_transfers(sizes, capacities)

@@ -46,9 +46,8 @@ def remove_boilerplate(pages: DataFrame, host: str = "source", ratio: float = RA
     """``pages`` without the boilerplate lines of their host in ``text``, and ``n_dropped_lines``.
 
     Lines end at a line feed and are compared exactly; blank lines are never boilerplate and stay.
-    A page that consists of boilerplate only is a copy of other pages rather than a page with
-    boilerplate around its content, so it stays whole for document-level deduplication.  Pages
-    without a host, and null or empty texts, stay as they are.  Repeated rows all come back.
+    A page that consists of boilerplate only comes back with an empty text.  Pages without a host,
+    and null or empty texts, stay as they are.  Repeated rows all come back.
     """
     common = boilerplate_lines(pages, host, ratio, least_pages).toDF("_host", "_common")
     split = pages.drop("n_dropped_lines").join(common, F.col(f"`{host}`") == F.col("_host"), "left")
@@ -56,7 +55,8 @@ def remove_boilerplate(pages: DataFrame, host: str = "source", ratio: float = RA
     left = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_common", _line_hash(line)), F.lit(False)))
     cleaned = split.select("*", F.when(F.col("_common").isNotNull(), left).alias("_left"))
     content = F.exists("_left", lambda line: line.rlike(r"\S"))
-    text = F.when(content, F.array_join("_left", "\n")).otherwise(F.col("text"))
-    dropped = F.when(content, F.size(lines) - F.size("_left")).otherwise(0).cast("long")
+    fewer = F.size("_left") < F.size(lines)
+    text = F.when(fewer, F.when(content, F.array_join("_left", "\n")).otherwise("")).otherwise(F.col("text"))
+    dropped = F.when(fewer, F.size(lines) - F.size("_left")).otherwise(0).cast("long")
     others = [text.alias(name) if name == "text" else F.col(f"`{name}`") for name in pages.columns if name != "n_dropped_lines"]
     return cleaned.select(*others, dropped.alias("n_dropped_lines"))

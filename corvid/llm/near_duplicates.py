@@ -14,9 +14,7 @@ What is compared shrinks first, so that a group of copies costs no more than its
 1. documents with equal sets are collapsed to the one with the smallest id by an aggregation;
 2. in each small node, signatures that agree well enough join documents to candidate families
    (six standard errors below the threshold, so that no true link is lost to the estimate);
-3. the documents of a family are compared once, on their full sets, with exact counts.
-
-A family too large for one task is cut into blocks, and every pair of blocks is compared.
+3. the documents of a family are compared on their full sets, with exact counts.
 """
 
 from __future__ import annotations
@@ -29,8 +27,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corvid.llm.components import connected_components
+from corvid.llm.shingle_groups import exact_groups, set_keys, with_groups
 from corvid.llm.stored import stored
-from corvid.llm.word_hashes import distinct, mix, shingle_set
+from corvid.llm.word_hashes import mix, shingle_set
 
 #: Positions of a signature; the estimate of a similarity of 0.8 has a standard error of 0.05.
 POSITIONS = 64
@@ -49,8 +48,6 @@ SMALL_NODE = 1000
 #: Most pairs of a document unlike the leader with any other for which a larger node is compared in
 #: blocks.  The number grows tenfold with each time that nodes branch, so branching comes to an end.
 MOST_PAIRS = 20_000_000
-#: Most shingles of the documents that one task compares on their full sets.
-BLOCK_SHINGLES = 2_000_000
 
 
 def _salts(n: int, seed: int) -> np.ndarray:
@@ -72,8 +69,7 @@ def _fingerprints(width: int):
             rows = []
             for text in batch["text"]:
                 shingles = shingle_set(text, width)
-                sums = [int(mix(shingles ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2)]
-                rows.append((len(shingles), *sums, minwise_signature(shingles).tobytes()))
+                rows.append((len(shingles), *set_keys(shingles), minwise_signature(shingles).tobytes()))
             yield pd.concat([batch[["id"]], pd.DataFrame(rows, columns=["n_shingles", "key_a", "key_b", "signature"], index=batch.index)], axis=1)
 
     return run
@@ -157,39 +153,6 @@ def _blocks(mixed: DataFrame) -> DataFrame:
     return dealt(mixed, "size", "all").join(dealt(mixed.where("not near"), "rest", "unlike"), "node").select(F.concat("all", "unlike").alias("members"))
 
 
-def exact_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that join each document to the smallest id reachable over pairs whose full sets agree.
-
-    Intersections of one set with all others are counted at once from the documents that hold each
-    shingle.  Every pair is decided on exact whole numbers.
-    """
-    order = np.argsort(ids, kind="stable")
-    ids, sets = ids[order], [sets[k] for k in order]
-    sizes = np.array([len(s) for s in sets])
-    values, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    by_value = np.argsort(values, kind="stable")
-    values, owners = values[by_value], owners[by_value]
-    left, links, indexed = sizes > 0, [], len(ids)
-    for first in range(len(ids)):
-        if not left[first]:
-            continue
-        left[first], front = False, [first]
-        while front:
-            one = front.pop()
-            if 2 * left.sum() < indexed:  # linked documents need no more counting
-                held = left[owners]
-                values, owners, indexed = values[held], owners[held], left.sum()
-            start, end = np.searchsorted(values, sets[one]), np.searchsorted(values, sets[one], "right")
-            counts = end - start
-            held = np.repeat(start - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-            common = np.bincount(owners[held], minlength=len(ids))
-            near = np.flatnonzero(left & (100 * common >= percent * (sizes + sizes[one] - common)))
-            left[near] = False
-            front += near.tolist()
-            links += [(int(ids[first]), int(x)) for x in ids[near]]
-    return links
-
-
 def _candidate_links(unique: DataFrame, percent: int) -> DataFrame:
     """Links that hold every document together with all that its set may be similar to."""
     faces = stored(unique.groupBy("signature").agg(F.min("id").alias("id"), F.count("*").alias("n")), "signatures")
@@ -226,26 +189,6 @@ def _candidate_links(unique: DataFrame, percent: int) -> DataFrame:
     return out
 
 
-def _family_sets(width: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.drop(columns="text").assign(shingles=[shingle_set(text, width).tobytes() for text in batch["text"]])
-
-    return run
-
-
-def _compare(percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            links = []
-            for members in batch["members"]:
-                ids = np.array([m["id"] for m in members])
-                links += exact_links(ids, [np.frombuffer(m["shingles"], np.uint64) for m in members], percent)
-            yield pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-    return run
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of near duplicates of each document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -267,28 +210,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     families = connected_components(_candidate_links(unique, percent))
     families = families.union(families.select("component", "component").distinct()).toDF("id", "family")
-    sized = families.join(unique.select("id", "n_shingles"), "id")
-    weight = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / (BLOCK_SHINGLES / 2)).cast("int").alias("blocks"))
-    members = stored(sized.join(weight, "family").select("id", "family", F.when(F.col("blocks") <= 2, 1).otherwise(F.col("blocks")).alias("blocks")).distinct(), "family-members")
-    sets = texts.join(members, "id").select("id", "family", "blocks", "text").mapInPandas(_family_sets(width), "id long, family long, blocks int, shingles binary")
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = (
-        sets.select("*", block.alias("block"), other.alias("other"))
-        .groupBy("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .agg(F.collect_list(F.struct("id", "shingles")).alias("members"))
-    )
-    groups = connected_components(pairs.select("members").mapInPandas(_compare(percent), "a long, b long"))
-    labels = unique.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    changed = labels.where("copies > 1 or component <> id").select("key_a", "key_b", F.col("n_shingles").alias("size"), "component")
-    same = (prints["key_a"] == changed["key_a"]) & (prints["key_b"] == changed["key_b"]) & (prints["n_shingles"] == changed["size"]) & (prints["n_shingles"] > 0)
-    component = F.when(prints["id"].isNotNull(), F.coalesce(changed["component"], prints["id"]))
-    return prints.join(changed, same, "left").select(
-        prints["id"].alias("doc_id"),
-        "n_shingles",
-        component.alias("component_id"),
-        F.coalesce(prints["id"] == component, F.lit(True)).alias("kept"),
-    )
+    groups = exact_groups(texts, families.join(unique.select("id", "n_shingles"), "id"), width, percent)
+    kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
+    return with_groups(prints, unique, groups).withColumn("kept", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

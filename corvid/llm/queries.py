@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.llm import decision_lists, decontamination, language_id, near_duplicates, repeated_passages, resharding, secret_scan, site_boilerplate, token_store
+from corvid.llm import decision_lists, decontamination, language_id, multi_match_join, near_duplicates, repeated_passages, resharding, secret_scan, site_boilerplate, token_store
 from corvid.llm.byte_pair_encoding import encode_documents
 from corvid.llm.stored import table
 from corvid.session import fresh_dir
@@ -42,6 +42,11 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(table(spark, folder, "documents"), width=2, percent=80)
 
 
+def similar_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs are at least 85 % alike."""
+    return multi_match_join.similar_groups(table(spark, folder, "documents"), width=4, percent=85)
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents moved from the files they lie in to eight shards of nearly equal bytes."""
     docs = table(spark, folder, "documents").select("doc_id", "text", F.col("_metadata.file_name").alias("file"))

@@ -4,7 +4,7 @@ The shingles of every document are put in one order, rare ones first.  Two sets
 shingles must agree share one of their first n - T + 1 shingles, and m of the first n - T + m.  A longer
 prefix reads more lists of documents but leaves fewer candidates, as they must share more.  So each
 document takes the m for which the estimated cost of both is least, and a pair is a candidate when it
-shares as many prefix shingles as the less demanding of the two asks for.
+shares as many prefix shingles as the less demanding of the two asks for, and as many as its sizes ask.
 
 Any order gives right results; a good one keeps lists short.  It comes from a count of all shingles in a
 fixed number of buckets, so its size does not grow with the corpus.
@@ -94,10 +94,10 @@ def adaptive_prefix(shingles: np.ndarray, classes: np.ndarray, mean: float, perc
     """The prefix of a set, as numbers that sort rare shingles first, and how many a partner must share."""
     n = len(shingles)
     agreeing = -(-percent * n // 100)
-    ordered = np.sort((classes[(shingles & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)))
+    ordered = np.sort((classes[(shingles & np.uint64(BUCKETS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(55)) | (shingles >> np.uint64(9)))
     matches = np.arange(1, min(MOST_MATCHES, agreeing) + 1)
     ends = n - agreeing + matches
-    others = np.maximum(0, 2 ** ((ordered[: ends[-1]] >> np.uint64(56)) / _STEPS) - 2 - mean)
+    others = np.maximum(0, 2 ** ((ordered[: ends[-1]] >> np.uint64(55)) / _STEPS) - 2 - mean)
     listed = np.cumsum(others)[ends - 1]
     best = int(np.argmin(ends + listed * (1 + COMPARISON / matches)))
     return ordered[: ends[best]], int(matches[best])
@@ -112,24 +112,36 @@ def _prefixes(shared, width: int, percent: int):
                 shingles = shingle_set(text, width)
                 if len(shingles):
                     tokens, matches = adaptive_prefix(shingles, classes, mean, percent)
-                    rows.append((key, len(shingles), matches, tokens.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["id", "n", "matches", "tokens"])
+                    rows.append((key, len(shingles), matches, int(tokens[-1]), tokens.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["id", "n", "matches", "last", "tokens"])
 
     return run
 
 
+def _enough_shared(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose number of ``shared`` prefix shingles leaves room for a similarity of ``percent``.
+
+    Shingles up to the end of the prefix that ends first are all counted; of those after it no more
+    can agree than that document has left.
+    """
+    sizes = prefixes.select("id", F.struct("n", "matches", "last", (F.col("n") - F.size("tokens")).alias("left")).alias("own"))
+    both = pairs.join(sizes.toDF("a", "own"), "a").join(sizes.toDF("b", "other"), "b")
+    left = F.when(F.col("own.last") <= F.col("other.last"), F.col("own.left")).otherwise(F.col("other.left"))
+    enough = (100 + percent) * (F.col("shared") + left) >= percent * (F.col("own.n") + F.col("other.n"))
+    return both.where(enough & (F.col("shared") >= F.least("own.matches", "other.matches"))).select("a", "b")
+
+
 def _candidates(texts: DataFrame, unique: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between documents that share enough of their prefixes."""
     shared = texts.sparkSession.sparkContext.broadcast(frequency_classes(texts, width))
-    prefixes = texts.where("id is not null").mapInPandas(_prefixes(shared, width, percent), "id long, n int, matches int, tokens array<long>")
-    tokens = stored(prefixes.join(unique.select("id"), "id", "left_semi").select("id", "n", "matches", F.explode("tokens").alias("token")), "prefixes")
+    prefixes = texts.where("id is not null").mapInPandas(_prefixes(shared, width, percent), "id long, n int, matches int, last long, tokens array<long>")
+    prefixes = stored(prefixes.join(unique.select("id"), "id", "left_semi"), "prefixes")
+    tokens = prefixes.select("id", F.explode("tokens").alias("token"))
     lists = stored(tokens.groupBy("token").agg(F.count("*").alias("length"), F.min("id").alias("first")).where("length > 1"), "prefix-lists")
     listed = stored(tokens.join(lists, "token"), "listed-documents")
-    short = listed.where(F.col("length") <= PAIRED)
-    a, b = (short.select("token", *[F.col(name).alias(f"{side}_{name}") for name in ("id", "n", "matches")]) for side in "ab")
-    alike = (F.col("a_id") < F.col("b_id")) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    pairs = a.join(b, "token").where(alike).groupBy("a_id", "b_id").agg(F.count("*").alias("n"), F.min(F.least("a_matches", "b_matches")).alias("matches"))
-    return pairs.where("n >= matches").select("a_id", "b_id").union(listed.where(F.col("length") > PAIRED).select("first", "id").distinct())
+    short = listed.where(F.col("length") <= PAIRED).select("token", "id")
+    pairs = short.withColumnRenamed("id", "a").join(short.withColumnRenamed("id", "b"), "token").where("a < b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return _enough_shared(pairs, prefixes, percent).union(listed.where(F.col("length") > PAIRED).select("first", "id").distinct())
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -17,11 +17,13 @@ between checkpoints is decoded as a row of its own.
 from __future__ import annotations
 
 import re
+import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,10 +35,11 @@ from corvid.llm.stored import stored
 LANES = 512
 BLOCK_TOKENS = 1 << 18
 CHECKPOINT_TOKENS = 1 << 16
-#: Strings whose ids a worker remembers, and as many again in reserve.
-MEMORY = 400_000
+#: Words whose ids a worker remembers, and as many again in reserve: some 60 MB in all.
+MEMORY = 150_000
 _LOW = 1 << 31
 _BLOCK = "part int, block int, start long, doc_ids array<long>, lengths array<int>, ids binary"
+_BLOCK_SCHEMA = pa.schema({"part": pa.int32(), "block": pa.int32(), "start": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "ids": pa.binary()})
 _STRETCH = "struct<first_doc: int, n_docs: int, n_tokens: int, start: long, word: int, n_words: int, states: binary, after: binary, crc: long>"
 
 
@@ -100,42 +103,73 @@ class RangeCoder:
 
 #: An ASCII letter before an ASCII mark or digit.
 _WORD_END = re.compile(r"([A-Za-z])(?=[!-@\[-`{-~])")
-_TOKENIZERS: dict[str, Remembered] = {}
+#: A word of lower-case Latin-1 letters, which no tokenizer step but the last changes or divides.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+_BEYOND_LATIN = re.compile("[^\x00-\xff]")
+_TOKENIZERS: dict = {}
 
 
-def word_tokenizer(content: str) -> Callable[[str], bytes]:
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves."""
+    spare = iter(range(256, 512))
+    return [chr(k) if 33 <= k <= 126 or 161 <= k <= 255 and k != 173 else chr(next(spare)) for k in range(256)]
+
+
+class WordTokenizer:
     """Encodes texts by a tokenizer file that drops white space and ends tokens where letters end.
 
     With such a tokenizer the ids of a text are those of its words and marks, and the same ones come
-    again and again.  A text that may name a special token is cut at spaces only.  The ids are
-    remembered for as long as the process lives.
+    again and again, so those of frequent ones are remembered.  Plain words go straight to the
+    tokenizer's model if it is a byte-level one.
     """
-    if content not in _TOKENIZERS:
-        tokenizer = Tokenizer.from_str(content)
-        _TOKENIZERS.clear()
-        _TOKENIZERS[content] = Remembered(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes(), MEMORY)
-    memory = _TOKENIZERS[content]
 
-    def encode(text: str) -> bytes:
-        parts = text if "<|" in text else _WORD_END.sub(r"\1 ", text.replace("\n", " "))
-        return b"".join([memory[part] for part in parts.split(" ")])
+    def __init__(self, content: str):
+        self._tokenizer = Tokenizer.from_str(content)
+        self._letters = dict(enumerate(_byte_letters()))
+        self._words = Remembered(self._word, MEMORY)
+        self._lower = self._whole("ÀÉ") == self._whole("àé")
+        self._direct = self._lower and all(self._plain(word) == self._whole(word) for word in ("straightforward", "àéñß", "a"))
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _plain(self, word: str) -> list[int]:
+        return [token.id for token in self._tokenizer.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(self._letters))]
 
-    return encode
+    def _word(self, word: str) -> bytes:
+        ids = self._plain(word) if self._direct and _PLAIN.fullmatch(word) else self._whole(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of ``text``.  A text that may name a special token is cut at spaces only."""
+        if "<|" not in text:
+            text = _WORD_END.sub(r"\1 ", text.replace("\n", " "))
+            if self._lower and not _BEYOND_LATIN.search(text):
+                text = text.lower()
+        return b"".join(map(self._words.__getitem__, text.split(" ")))
+
+
+def word_tokenizer(content: str) -> WordTokenizer:
+    """The tokenizer of a file's ``content``; a process keeps the last one."""
+    if content not in _TOKENIZERS:
+        _TOKENIZERS.clear()
+        _TOKENIZERS[content] = WordTokenizer(content)
+    return _TOKENIZERS[content]
 
 
 def _blocks(tokenizer_file: str, end_id: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = word_tokenizer(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
         part, start, block, docs, ids, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
-        def finished() -> pd.DataFrame:
-            row = (part, block, start, docs, [len(x) // 4 for x in ids], b"".join(ids))
-            return pd.DataFrame([row], columns=["part", "block", "start", "doc_ids", "lengths", "ids"])
+        def finished() -> pa.RecordBatch:
+            row = {"part": part, "block": block, "start": start, "doc_ids": docs, "lengths": [len(x) // 4 for x in ids], "ids": b"".join(ids)}
+            return pa.RecordBatch.from_pylist([row], _BLOCK_SCHEMA)
 
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                docs.append(None if pd.isna(doc) else int(doc))
-                ids.append(encode(text or "") + end)
+                docs.append(doc.as_py())
+                ids.append(encode(text.as_py() or "") + end)
                 size += len(ids[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield finished()
@@ -146,22 +180,21 @@ def _blocks(tokenizer_file: str, end_id: int):
     return run
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch["ids"]:
-            more = np.bincount(np.frombuffer(ids, "<u4"))
+            more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"))
             counts = np.pad(counts, (0, max(0, len(more) - len(counts))))
             counts[: len(more)] += more
     tokens = np.flatnonzero(counts)
-    yield pd.DataFrame({"token": tokens, "n": counts[tokens]})
+    yield pa.RecordBatch.from_pydict({"token": tokens, "n": counts[tokens]})
 
 
 def _encode(tokens: np.ndarray, frequencies: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = RangeCoder(frequencies)
         for batch in batches:
-            out = []
             for row in batch.itertuples(index=False):
                 ids, ends = np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)
                 firsts = np.unique(np.searchsorted(ends, np.arange(0, len(ids), CHECKPOINT_TOKENS), "right"))
@@ -173,8 +206,8 @@ def _encode(tokens: np.ndarray, frequencies: np.ndarray):
                     {"first_doc": int(doc), "n_docs": int(next_doc - doc), "n_tokens": end - cut, "start": row.start + cut, "word": word, "n_words": next_word - word, "states": states.tobytes(), "after": last, "crc": zlib.crc32(ids[cut:end].tobytes())}
                     for doc, cut, (word, states), end, next_doc, next_word, last in zip(firsts, cuts, points, *limits, after)
                 ]
-                out.append((row.part, row.block, row.doc_ids, row.lengths, stretches, stream.astype("<u4").tobytes()))
-            yield pd.DataFrame(out, columns=["part", "block", "doc_ids", "lengths", "stretches", "stream"])
+                coded = (row.part, row.block, row.doc_ids, row.lengths, stretches, stream.astype("<u4").tobytes())
+                yield pd.DataFrame([coded], columns=["part", "block", "doc_ids", "lengths", "stretches", "stream"])
 
     return run
 
@@ -192,9 +225,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
         content = file.read()
     texts = docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text")
     order = ["doc_id", F.xxhash64("text")]
-    raw = stored(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(_blocks(content, end_id), _BLOCK), "token-blocks")
+    raw = stored(texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_blocks(content, end_id), _BLOCK), "token-blocks")
     # At most one row for each id of the tokenizer.
-    counts = raw.select("ids").mapInPandas(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).orderBy("token").toPandas()
+    counts = raw.select("ids").mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).orderBy("token").toPandas()
     if not len(counts):
         counts = pd.DataFrame({"token": [end_id], "n": [1]})
     tokens = counts["token"].to_numpy(np.uint32)

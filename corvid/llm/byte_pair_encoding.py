@@ -11,12 +11,12 @@ it is worked out once per pair and remembered.
 from __future__ import annotations
 
 import base64
-import re
+import struct
 from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -24,8 +24,12 @@ from corvid.llm.remembered import Remembered
 
 #: The split pattern of the rank files; each match is encoded on its own.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Strings of each kind whose ids are remembered, and as many again in reserve.
-MEMORY = 300_000
+#: Pieces of text whose ids a worker remembers, and as many again in reserve: some 50 MB in all.
+PIECES = 120_000
+#: Pairs of tokens remembered in the same way, some 30 MB.
+PAIRS = 200_000
+#: Texts that are encoded before their ids are handed on.
+TEXTS = 200
 _NEVER = 1 << 60
 
 
@@ -41,13 +45,15 @@ class BytePairEncoder:
         self._automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
             if len(token) == 1 or self._halves[rank]:
-                self._automaton.add_word(token.decode("latin-1"), rank)
+                self._automaton.add_word(token.decode("latin-1"), (len(token) - 1, rank))
         self._automaton.make_automaton()
-        self._shorter = Remembered(self._longest_prefix, MEMORY)
-        self._adjacent = Remembered(lambda pair: self._may_stand_together(*pair), MEMORY)
-        self._pieces = Remembered(lambda piece: np.array(self.encode_piece(piece.encode()), "<u4").tobytes(), MEMORY)
-        self._strings = Remembered(lambda text: b"".join([self._pieces[piece] for piece in self._split(text)]), MEMORY)
-        self._spaced = Remembered(lambda text: self._strings.make(" " + text), MEMORY)
+        self._shorter = Remembered(self._longest_prefix, len(ranks))
+        self._adjacent = Remembered(lambda pair: self._may_stand_together(pair >> 32, pair & 0xFFFFFFFF), PAIRS)
+        self._pieces = Remembered(self._piece_bytes, PIECES)
+
+    def _piece_bytes(self, piece: str) -> bytes:
+        ids = self.encode_piece(piece.encode())
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _last_merge(self, token: bytes) -> tuple[int, int] | None:
         """The two tokens whose merge gives ``token``; None if merging never gives it."""
@@ -90,14 +96,26 @@ class BytePairEncoder:
         """The ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        size, lengths, adjacent, shorter = len(piece), self._lengths, self._adjacent, self._shorter
-        longest: list[int | None] = [None] * (size + 1)
-        for end, rank in self._automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - lengths[rank]] = rank
+        lengths, adjacent = self._lengths, self._adjacent
+        longest = {end - back: rank for end, (back, rank) in self._automaton.iter(piece.decode("latin-1"))}
+        before, size = longest[0], len(piece)
+        at, out = lengths[before], [before]
+        while at < size:
+            token = longest[at]
+            if not adjacent[before << 32 | token]:
+                return self._step_back(longest, size)
+            out.append(token)
+            at += lengths[token]
+            before = token
+        return out
+
+    def _step_back(self, longest: dict[int, int], size: int) -> list[int]:
+        """The ids of a piece of ``size`` bytes whose longest tokens cannot all stand together."""
+        lengths, adjacent, shorter = self._lengths, self._adjacent, self._shorter
         out: list[int] = []
-        at, token, before, closed = 0, longest[0], None, set()
+        at, token, before, closed = 0, longest.get(0), None, set()
         while at < size:
-            while token is not None and ((before is not None and not adjacent[before, token]) or at + lengths[token] in closed):
+            while token is not None and ((before is not None and not adjacent[before << 32 | token]) or at + lengths[token] in closed):
                 token = shorter[token]
             if token is None:
                 closed.add(at)
@@ -107,26 +125,18 @@ class BytePairEncoder:
             else:
                 out.append(token)
                 at += lengths[token]
-                before, token = token, longest[at]
+                before, token = token, longest.get(at)
         return out
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers.
-
-        No match of the pattern reaches over a single space other than at its start, so a text
-        whose spaces all stand alone is cut there and its words are remembered.
-        """
-        if _CROWDED_SPACE.search(text):
-            return b"".join([self._pieces[piece] for piece in self._split(text)])
-        first, *rest = text.split(" ")
-        return self._strings[first] + b"".join([self._spaced[word] for word in rest])
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes of the text with these ids."""
         return b"".join([self.tokens[rank] for rank in np.frombuffer(ids, "<u4").tolist()])
 
 
-_CROWDED_SPACE = re.compile(r"\s | \s")
 _ENCODERS: dict[bytes, BytePairEncoder] = {}
 
 
@@ -145,15 +155,16 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     with open(ranks_path, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if content.value not in _ENCODERS:
             _ENCODERS.clear()
             _ENCODERS[content.value] = BytePairEncoder(parse_ranks(content.value))
         encoder = _ENCODERS[content.value]
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.iloc[start : start + 500]
-                ids = [encoder.encode(text or "") for text in part["text"]]
-                yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "decoded": [encoder.decode(x) for x in ids]})
+            for start in range(0, len(batch), TEXTS):
+                part = batch.slice(start, TEXTS)
+                ids = [encoder.encode(text or "") for text in part["text"].to_pylist()]
+                columns = [part["doc_id"], pa.array(ids, pa.binary()), pa.array([encoder.decode(x) for x in ids], pa.binary())]
+                yield pa.record_batch(columns, ["doc_id", "ids", "decoded"])
 
-    return docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").mapInPandas(run, "doc_id long, ids binary, decoded binary")
+    return docs.selectExpr("cast(doc_id as long) as doc_id", "cast(text as string) as text").mapInArrow(run, "doc_id long, ids binary, decoded binary")

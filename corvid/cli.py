@@ -55,7 +55,7 @@ def _top_words(spark: SparkSession, args) -> None:
 def _select_models(spark: SparkSession, args) -> None:
     from corvid.plans import training
 
-    selection = training.run_model_selection(spark, args.input, args.output, overwrite=args.overwrite, delimited=args.delimited)
+    selection = training.run_model_selection(spark, args.input, args.output, overwrite=args.overwrite, delimited=args.delimited, for_requests=args.for_requests)
     for row in selection.report.collect():
         print(json.dumps({"model": row["model"], "max_depth": row["max_depth"], "max_bins": row["max_bins"], "auc": row["auc"]}))
 
@@ -98,6 +98,7 @@ def parser() -> argparse.ArgumentParser:
     m.add_argument("--output", required=True)
     m.add_argument("--overwrite", action="store_true")
     m.add_argument("--delimited", action="store_true", help="the input is ';'-separated files with a header")
+    m.add_argument("--for-requests", action="store_true", help="use the measures alone, so that the models can score requests")
     m.set_defaults(run=_select_models)
 
     s = sub.add_parser("score", help="label scoring requests with a saved model store")

@@ -30,7 +30,7 @@ _FEATURE_TYPES = {"int": T.IntegerType, "double": T.DoubleType}
 
 
 def numeric_columns(
-    schema: T.StructType, types: Iterable[str] = ("int", "double"), exclude: Iterable[str] = (LABEL,)
+    schema: T.StructType, types: Iterable[str] = ("int", "double"), exclude: Iterable[str] = (LABEL, KEY)
 ) -> list[tuple[str, str]]:
     """(column, type) of the feature columns, in table order."""
     wanted = tuple(_FEATURE_TYPES[t] for t in types)
@@ -44,7 +44,7 @@ def numeric_columns(
 
 def feature_names(schema: T.StructType, label: str = LABEL) -> list[str]:
     """Names of the feature columns of a labelled table, in table order."""
-    return [name for name, _ in numeric_columns(schema, exclude=(label,))]
+    return [name for name, _ in numeric_columns(schema, exclude=(label, KEY))]
 
 
 def is_bad(df: DataFrame, column: str) -> Column:
@@ -63,12 +63,16 @@ def eligible(df: DataFrame, features: Sequence[str], label: str = LABEL) -> Data
     return df.where(cond)
 
 
-def keyed_test_flag(key, seed: int, test_share: float) -> Column:
-    """True for rows on the test side of the repeatable keyed split."""
+def keyed_share(key, seed: int) -> Column:
+    """A repeatable number from 0 to 1 drawn for each key."""
     k = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(f"{seed}:"), k.cast("string")))
-    u = F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
-    return u >= F.lit(1.0 - test_share)
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / F.lit(float(2**32))
+
+
+def keyed_test_flag(key, seed: int, test_share: float) -> Column:
+    """True for rows on the test side of the repeatable keyed split."""
+    return keyed_share(key, seed) >= F.lit(1.0 - test_share)
 
 
 def train_test(
@@ -87,12 +91,6 @@ def train_test(
     return df.where(~flag), df.where(flag)
 
 
-def random_test_flag(df: DataFrame, weights: Sequence[float], seed: int) -> DataFrame:
-    """``randomSplit(weights, seed)`` as one frame with a boolean ``is_test`` (second part)."""
-    train, test = df.randomSplit(list(weights), seed=seed)
-    return train.withColumn("is_test", F.lit(False)).unionByName(test.withColumn("is_test", F.lit(True)))
-
-
 def decode_label(index, labels: Sequence[str], lower: bool = True) -> Column:
     """Class name of a label index, in the order a fitted indexer holds (``StringIndexerModel.labels``).
 

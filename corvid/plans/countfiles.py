@@ -59,7 +59,7 @@ def numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     row number, and blocks by the lines before them, so no task sorts a whole file.
     """
     read = spark.read.option("recursiveFileLookup", True).text(folder).select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         "value",

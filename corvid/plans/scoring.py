@@ -2,10 +2,9 @@
 
 Every request gets exactly one answer: a class name for a valid body, an error message for any
 other.  Invalid rows are not dropped and do not fail the job: their features are replaced by
-placeholders before the assembler, and their prediction is nulled afterwards.  Features the
-request format does not carry (the model may also use ``run`` and ``camcol``) are filled with
-the training medians saved in the store.  The model is loaded once and applied as one transform
-over the whole table or micro-batch; nothing is trained.
+placeholders before the assembler, and their prediction is nulled afterwards.  Requests carry the ten
+measures, so only a model trained on these alone can answer them.  The model is loaded once and
+applied as one transform over the whole table or micro-batch; nothing is trained.
 """
 
 from __future__ import annotations
@@ -27,15 +26,18 @@ def parse_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     return with_record_fields(requests, body, MEASURES)
 
 
-def _feature_value(name: str, model: StoredModel) -> Column:
-    if name in MEASURES:
-        return F.when(F.col("valid"), F.col(name).cast("double")).otherwise(F.lit(PLACEHOLDER))
-    return F.lit(float(model.feature_defaults.get(name, PLACEHOLDER)))
+def _feature_value(name: str) -> Column:
+    return F.when(F.col("valid"), F.col(name).cast("double")).otherwise(F.lit(PLACEHOLDER))
 
 
 def score_parsed(parsed: DataFrame, model: StoredModel, keep=("req_id", "received_at")) -> DataFrame:
-    """keep columns, prediction (lower-case class name) and error for parsed requests."""
-    inputs = parsed.select(*keep, "valid", "reason", *[_feature_value(f, model).alias(f) for f in model.features])
+    """keep columns, prediction (lower-case class name) and error for parsed requests.
+
+    A model with other features than the measures is refused.
+    """
+    if missing := set(model.features) - set(MEASURES):
+        raise ValueError(f"requests do not carry {sorted(missing)}; train the model on the measures alone")
+    inputs = parsed.select(*keep, "valid", "reason", *[_feature_value(f).alias(f) for f in model.features])
     scored = model.classifier.transform(model.preparation.transform(inputs))
     predicted = decode_label("prediction", model.labels)
     return scored.select(
@@ -81,9 +83,9 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str) -> str:
-    from corvid.plans.training import model_store
+    from corvid.plans.training import scoring_store
 
-    return model_store(spark, tables_dir).root
+    return scoring_store(spark, tables_dir).root
 
 
 def score_requests_batch(spark: SparkSession, tables_dir: str, model_root: str | None = None, family: str = "rf") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import threading
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -42,7 +43,7 @@ from corvid.session import fresh_dir
 from corvid.sources import storage
 from corvid.sources.delimited import read_delimited
 from corvid.sources.models import COMPLETE, STATE, load_model, read_json, save_model, write_json, write_report
-from corvid.sources.tables import read_table, table_path
+from corvid.sources.tables import MEASURES, read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -190,13 +191,18 @@ def select_models(
     depths: tuple[int, ...] = DEPTHS,
     bins: tuple[int, ...] = BINS,
     parallelism: int = 4,
+    features: Sequence[str] | None = None,
 ) -> Selection:
-    """Tune, save and report the tree and forest families; see the module docstring."""
+    """Tune, save and report the tree and forest families; see the module docstring.
+
+    ``features`` are all feature columns of ``objects`` by default.  A store that is to answer scoring
+    requests takes the measures alone (``corvid.sources.tables.MEASURES``).
+    """
     if storage.exists(spark, output) and not overwrite:
         raise FileExistsError(f"model store {output} exists; pass overwrite=True to replace it")
     storage.write_text(spark, f"{output}/{STATE}", "being written", overwrite=True)
-    features = feature_names(objects.schema)
-    # Fitting the label order and the scaler, the medians and the prepared rows all read these.
+    features = list(features or feature_names(objects.schema))
+    # Fitting the label order and the scaler and the prepared rows all read these.
     rows = eligible(objects, features).select(KEY, LABEL, *features).persist(StorageLevel.MEMORY_AND_DISK)
     prep = preparation(features).fit(rows)
     save_model(prep, f"{output}/pipeline", overwrite)
@@ -205,8 +211,6 @@ def select_models(
     train = prepared.where(~F.col("is_test"))
     test = prepared.where(F.col("is_test"))
 
-    medians = rows.select(*features).approxQuantile(features, [0.5], 0.001)
-    write_json(spark, f"{output}/feature_defaults.json", {f: m[0] for f, m in zip(features, medians)}, overwrite)
     prepared.count()  # from here on only the prepared rows are read
     rows.unpersist()
 
@@ -250,22 +254,36 @@ def select_models(
     return Selection(output, spark.read.schema(report.schema).json(f"{output}/report"), models, prep)
 
 
-def run_model_selection(spark: SparkSession, input_path: str, output: str, overwrite: bool = False, delimited: bool = False) -> Selection:
+def run_model_selection(
+    spark: SparkSession, input_path: str, output: str, overwrite: bool = False, delimited: bool = False, for_requests: bool = False
+) -> Selection:
     """The model-selection job over labelled objects stored at ``input_path``, saving
-    the preparation, the best models, their parameters and the report under ``output``."""
-    return select_models(spark, input_objects(spark, input_path, delimited), output, overwrite=overwrite)
+    the preparation, the best models, their parameters and the report under ``output``.
+
+    With ``for_requests`` the models use the ten measures alone, so that they can answer requests."""
+    features = MEASURES if for_requests else None
+    return select_models(spark, input_objects(spark, input_path, delimited), output, overwrite=overwrite, features=features)
 
 
-_STORES: dict[tuple[str, str], Selection] = {}
+_STORES: dict[tuple, Selection] = {}
 
 
 def model_store(spark: SparkSession, tables_dir: str) -> Selection:
     """The model store trained on a tables folder's sky objects, trained once for each state of their files."""
-    key = (spark.sparkContext.applicationId, storage.files_state(spark, table_path(tables_dir, "sky_objects")))
+    return _store(spark, tables_dir, ("dt", "rf"), None)
+
+
+def scoring_store(spark: SparkSession, tables_dir: str) -> Selection:
+    """As :func:`model_store`, with one forest on the ten measures, which is all that requests carry."""
+    return _store(spark, tables_dir, ("rf",), MEASURES)
+
+
+def _store(spark: SparkSession, tables_dir: str, families: tuple[str, ...], features: Sequence[str] | None) -> Selection:
+    key = (spark.sparkContext.applicationId, storage.files_state(spark, table_path(tables_dir, "sky_objects")), families)
     with _STORES_LOCK:
         if key not in _STORES:
-            root = fresh_dir(spark, "model-store")
-            _STORES[key] = select_models(spark, read_table(spark, tables_dir, "sky_objects"), root)
+            root, objects = fresh_dir(spark, "model-store"), read_table(spark, tables_dir, "sky_objects")
+            _STORES[key] = select_models(spark, objects, root, families=families, features=features)
         return _STORES[key]
 
 

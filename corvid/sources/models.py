@@ -6,7 +6,6 @@ Layout under a store folder::
     dt/, rf/                  best decision tree and random forest
     dt/params.json, ...       every parameter of the model and its test AUC
     dt/tuning.json, ...       validation AUC of every grid point tried
-    feature_defaults.json     training medians, for request formats that lack a feature
     _STATE                    says "complete" once all is written
 
 Saving never overwrites unless asked to.
@@ -59,7 +58,6 @@ class StoredModel:
 
     preparation: PipelineModel
     classifier: object
-    feature_defaults: dict
 
     @property
     def labels(self) -> list[str]:
@@ -82,6 +80,4 @@ def load_model(spark: SparkSession, root: str, family: str = "rf") -> StoredMode
         raise FileNotFoundError(f"no complete model store at {root}")
     preparation = PipelineModel.load(f"{root}/pipeline")
     classifier = FAMILIES[family].load(f"{root}/{family}")
-    defaults_path = f"{root}/feature_defaults.json"
-    defaults = read_json(spark, defaults_path) if storage.exists(spark, defaults_path) else {}
-    return StoredModel(preparation, classifier, defaults)
+    return StoredModel(preparation, classifier)

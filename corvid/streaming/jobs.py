@@ -233,9 +233,9 @@ def top_words_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_requests_stream(spark: SparkSession, tables_dir: str, model_root: str | None = None) -> DataFrame:
     """Answers to scoring_requests written by a stream with the saved model."""
-    from corvid.plans.training import model_store
+    from corvid.plans.training import scoring_store
 
-    root = model_root or model_store(spark, tables_dir).root
+    root = model_root or scoring_store(spark, tables_dir).root
     base = fresh_dir(spark, "score-requests-stream")
     _run(start_scoring(spark, stream_path(tables_dir, "scoring_requests"), root, f"{base}/checkpoint", f"{base}/sink"))
     return read_scoring(spark, f"{base}/sink")

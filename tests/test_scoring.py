@@ -11,7 +11,7 @@ from corvid.streaming import jobs
 
 @pytest.fixture(scope="module")
 def store(spark, sf001):
-    return training.model_store(spark, sf001).root
+    return training.scoring_store(spark, sf001).root
 
 
 def test_every_request_gets_exactly_one_answer(spark, sf001, store):
@@ -121,9 +121,7 @@ def test_batch_answers_match_the_model_on_python_decoded_features(spark, sf001,
         if values is not None:
             decoded.append((r.req_id, r.body, *values))
     clean = spark.createDataFrame(decoded, "req_id long, body string, " + ", ".join(f"`{m}` float" for m in MEASURES))
-    for name in model.features:
-        if name not in MEASURES:
-            clean = clean.withColumn(name, F.lit(float(model.feature_defaults[name])))
+    assert model.features == list(MEASURES)
     expected = model.classifier.transform(model.preparation.transform(clean)).select(
         "req_id", "body", F.element_at(F.array(*[F.lit(x.lower()) for x in model.labels]), F.col("prediction").cast("int") + 1).alias("prediction")
     )

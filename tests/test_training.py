@@ -28,7 +28,7 @@ def test_report_has_both_families_and_the_store_layout(spark, selection):
         saved = json.loads(storage.read_text(spark, f"{selection.root}/{family}/params.json"))
         assert saved["AUC"] == pytest.approx(r.auc) and saved["maxDepth"] == r.max_depth
     assert rows["rf"].params["numTrees"] == "20"
-    for part in ("pipeline", "dt", "rf", "feature_defaults.json", "_STATE"):
+    for part in ("pipeline", "dt", "rf", "_STATE"):
         assert storage.exists(spark, f"{selection.root}/{part}")
 
 

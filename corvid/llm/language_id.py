@@ -10,12 +10,12 @@ the level that nearly all right ones reach is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ RATE = 2.0
 #: Share of right predictions on held-back texts that a rejection may cost.
 REJECTED = 0.005
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _PIECE = 1 << 20
 
 

@@ -132,3 +132,10 @@ def test_languages_of_held_out_rows(spark):
     assert sum(found[k].lang_pred == lang for k, _, lang in rows[450:]) >= 148
     assert {(found[k].lang_pred, found[k].score, found[k].accepted) for k in (None, -1, -2)} == {("und", 0.0, False)}
     assert learn_languages(docs.limit(0)) is None and identify_languages(docs, None).where("lang_pred <> 'und'").isEmpty()
+
+
+def test_numbers_alone_have_no_language(spark):
+    learned = [(k, "the quick fox and the dog" if k % 2 else "le renard et le chien", "en" if k % 2 else "fr") for k in range(40)]
+    model = learn_languages(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    found = identify_languages(spark.createDataFrame([(1, "½ 12"), (2, "² ①"), (3, "the fox")], SCHEMA), model).collect()
+    assert [row.lang_pred for row in found] == ["und", "und", "en"]

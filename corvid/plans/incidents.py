@@ -3,25 +3,22 @@
 Exported documents arrive load by load, with copies of documents sent before and with a time that is
 text.  The table holds each document once, with its time as an instant, partitioned by date::
 
-    load=<name>-<attempt>/event_date=.../   the new documents of one load
-    _loads/<name>                           names the attempt that counts
+    load=.../event_date=.../   the new documents of one load
+    _ids/load=.../             their ids, so that the next load need not open every date
 
-A load counts once its file under ``_loads`` is written, after its data.  One that broke off before is
-invisible and runs again under a new name; one that counts is not run again.  A late document goes to its own
-date within its load, so no earlier file is touched.  One writer at a time may add loads.
+See :mod:`corvid.sources.loads` for how a load comes to count.  A late document goes to its own date
+within its load, so no earlier file is touched.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.timeparse import date_utc, parse_text_instant
 from corvid.plans.hourly import INCIDENT_TIME_SQL
 from corvid.session import fresh_dir
-from corvid.sources import storage
+from corvid.sources.loads import finish_load, finished_attempts, is_loaded, new_attempt
 from corvid.sources.tables import read_table
 
 COLUMNS = ("doc_id", "event_time", "event_date", "address", "district", "beat", "offense", "latitude", "longitude", "ingested_at")
@@ -30,8 +27,7 @@ _SCHEMA = "doc_id string, event_time timestamp, address string, district string,
 
 def incident_table(spark: SparkSession, table: str) -> DataFrame:
     """Every document of the loads that count, once."""
-    loads = sorted(name for name in storage.child_names(spark, f"{table}/_loads") if not name.startswith("."))
-    folders = [f"{table}/{storage.read_text(spark, f'{table}/_loads/{name}')}" for name in loads]
+    folders = [f"{table}/{attempt}" for attempt in finished_attempts(spark, table)]
     if not folders:
         return spark.createDataFrame([], _SCHEMA).select(*COLUMNS)
     return spark.read.schema(_SCHEMA).option("basePath", table).parquet(*folders).select(*COLUMNS)
@@ -39,15 +35,18 @@ def incident_table(spark: SparkSession, table: str) -> DataFrame:
 
 def add_incidents(spark: SparkSession, docs: DataFrame, table: str, load: str) -> bool:
     """Add the documents of one load that ``table`` does not hold yet; False if that load was added before."""
-    if storage.exists(spark, f"{table}/_loads/{load}"):
+    if is_loaded(spark, table, load):
         return False
-    typed = docs.withColumn("event_time", parse_text_instant(F.col("cdatetime"))).withColumn("event_date", date_utc("event_time"))
-    known = incident_table(spark, table).select("doc_id")
-    new = typed.select(*COLUMNS).dropDuplicates(["doc_id"]).join(known, "doc_id", "left_anti")
-    folder = f"load={load}-{uuid.uuid4().hex[:8]}"
+    attempt = new_attempt(load)
+    ids, earlier = docs.select("doc_id").distinct(), [f"{table}/_ids/{a}" for a in finished_attempts(spark, table)]
+    if earlier:
+        ids = ids.join(spark.read.schema("doc_id string").parquet(*earlier), "doc_id", "left_anti")
+    ids.write.parquet(f"{table}/_ids/{attempt}")
+    new = docs.join(spark.read.schema("doc_id string").parquet(f"{table}/_ids/{attempt}"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    typed = new.withColumn("event_time", parse_text_instant(F.col("cdatetime"))).withColumn("event_date", date_utc("event_time"))
     # Few files per date, and several for a date that holds much.
-    new.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{table}/{folder}")
-    storage.write_text(spark, f"{table}/_loads/{load}", folder)
+    typed.select(*COLUMNS).hint("rebalance", "event_date").write.partitionBy("event_date").parquet(f"{table}/{attempt}")
+    finish_load(spark, table, load, attempt)
     return True
 
 

@@ -112,7 +112,7 @@ def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
     # Words of every file leave before the join, where they would be its largest keys.
     rarity = counts.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") < n_files)
     scored = counts.join(rarity, "word").select("file_id", "word", (F.col("count") * F.ln(F.lit(float(n_files)) / F.col("n"))).alias("score"))
-    ranked = top_k_per_group(scored, ["file_id"], k, [F.round("score", 9).desc(), F.col("word").asc()])
+    ranked = top_k_per_group(scored, ["file_id"], k, [F.round(F.ln("score"), 9).desc(), F.col("word").asc()])
     return ranked.select("file_id", F.col("rank").cast("int"), "word", "score")
 
 
@@ -412,7 +412,7 @@ WITH counts AS ({WORD_COUNTS_PER_FILE_SQL}),
 rarity AS (SELECT word, count(*) AS n, (SELECT count(DISTINCT file_id) FROM counts) AS n_files FROM counts GROUP BY word),
 scored AS (SELECT file_id, word, count * ln(n_files / n) AS score FROM counts JOIN rarity USING (word) WHERE n < n_files)
 SELECT file_id, rank, word, score FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY round(score, 9) DESC, word) AS INTEGER) AS rank FROM scored)
+  SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY round(ln(score), 9) DESC, word) AS INTEGER) AS rank FROM scored)
 WHERE rank <= 10"""
 
 MODE_DIFFERENCES_SQL = f"""

@@ -2,8 +2,8 @@
 
 import pytest
 
-from corvid.plans import countfiles, hourly, objects, scoring, words
-from corvid.streaming import jobs
+from corvid.plans import collocations, countfiles, hourly, objects, precursors, scoring, words
+from corvid.streaming import bursts, jobs
 from tests.compare import diff, duck_connection, duck_rows, spark_rows
 from tests.conftest import TABLES, data_dir
 
@@ -60,6 +60,9 @@ CASES = [
     (objects.flag_invalid_objects_table, objects.FLAGGED_OBJECTS_SQL),
     (objects.feature_summary_by_class_table, objects.FEATURE_SUMMARY_SQL),
     (scoring.repeated_requests_table, scoring.REPEATED_REQUESTS_SQL),
+    (collocations.word_collocations, collocations.COLLOCATIONS_SQL),
+    (precursors.last_incident_before_call, precursors.LATEST_INCIDENT_SQL),
+    (bursts.call_bursts, bursts.CALL_BURSTS_SQL),
 ]
 
 ORDERED = {hourly.hourly_counts_events, hourly.hourly_counts_from_strings, hourly.hourly_counts_document_shape, hourly.hourly_counts_distinct_docs,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from corvid.llm.stored import stored
 from corvid.llm.text_statistics import with_statistics
+from corvid.llm.working_columns import keeps_callers_columns
 
 #: Most labelled documents that rules are learned from, chosen by a hash of their id.
 MAX_LABELLED = 20_000
@@ -138,6 +139,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame) -> DecisionList:
     return learn(stored(with_statistics(texts).drop("text"), "labelled-documents"))
 
 
+@keeps_callers_columns
 def quality_verdicts(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """``docs`` with their statistics, ``base_failed``, the number of the ``rule`` met, and ``kept``.
 
@@ -151,6 +153,7 @@ def quality_verdicts(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return counted.select("*", failed.alias("base_failed"), rules.matched().alias("rule")).select("*", F.expr("not base_failed and rule = 0").alias("kept"))
 
 
+@keeps_callers_columns
 def good_documents(docs: DataFrame, rules: DecisionList) -> DataFrame:
     """The rows of ``docs`` that ``quality_verdicts`` keeps, with the columns of ``docs``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from corvid.llm.stored import stored
 from corvid.llm.text_statistics import joined_hashes
+from corvid.llm.working_columns import keeps_callers_columns
 
 #: Share of an item's shingles that a document must hold.
 CONTAINMENT = 0.8
@@ -104,6 +105,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return stored(counted.select("doc_id", "item_id", (F.col("held") / F.col("size")).alias("containment"), "row_key").where(F.col("containment") >= CONTAINMENT), "leaks")
 
 
+@keeps_callers_columns
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item (see ``find_leaks``)."""
     leaked = find_leaks(docs, benchmark).select(F.col("row_key").alias("_leaked")).distinct()

@@ -30,6 +30,7 @@ from corvid.llm.components import connected_components
 from corvid.llm.shingle_groups import exact_groups, set_keys, with_groups
 from corvid.llm.stored import stored
 from corvid.llm.word_hashes import mix, shingle_set
+from corvid.llm.working_columns import keeps_callers_columns
 
 #: Positions of a signature; the estimate of a similarity of 0.8 has a standard error of 0.05.
 POSITIONS = 64
@@ -215,6 +216,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     return with_groups(prints, unique, groups).withColumn("kept", kept)
 
 
+@keeps_callers_columns
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 

@@ -13,6 +13,8 @@ from collections import defaultdict, deque
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.llm.working_columns import keeps_callers_columns
+
 #: Bytes of the blocks that running sums are made over.
 BLOCK_BYTES = 4 << 20
 
@@ -74,6 +76,7 @@ def least_transfers(sizes: list[int], capacities: list[int]) -> list[tuple[int,
     return sorted(flows)
 
 
+@keeps_callers_columns
 def reshard(docs: DataFrame, old_shard: str, shards: int) -> DataFrame:
     """``docs`` with ``size``, ``shard``, ``slot`` and ``in_place``, in ``shards`` shards of nearly equal bytes.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.llm.stored import stored
+from corvid.llm.working_columns import keeps_callers_columns
 
 #: A line on more than this share of a host's pages is boilerplate.
 RATIO = 0.1
@@ -42,6 +43,7 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = RAT
     return stored(common.groupBy("host").agg(F.collect_list("line").alias("lines")), "boilerplate")
 
 
+@keeps_callers_columns
 def remove_boilerplate(pages: DataFrame, host: str = "source", ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``pages`` without the boilerplate lines of their host in ``text``, and ``n_dropped_lines``.
 

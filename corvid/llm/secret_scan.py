@@ -23,12 +23,13 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 #: Character classes from narrow to wide, and the entropy in bits per character that some window
 #: of a string in the class must exceed.  Of random strings of ``WINDOW`` characters less than one in
 #: a hundred stays below: of 16 characters for the first two, of 32 or 36 for the next, of 62 or 64 for
-#: the last.  Longer strings have more windows and are missed less.  Strings without a digit, which
-#: the allow-list leaves out, come on top: one in 30 of 62 or 64 characters, one in 60 of 32.
+#: the last.  Longer strings have more windows and are missed less.  What the allow-list takes comes
+#: on top: of 20 random characters up to one string in 20, of 32 less than one in 100.
 CLASSES = ((r"^[0-9a-f]+$", 2.89), (r"^[0-9A-F]+$", 2.89), (r"^[a-z0-9]+$", 3.34), (r"^[A-Z0-9]+$", 3.34), (r"^[A-Za-z0-9+/_-]+$", 3.64))
 WINDOW = 20
-#: Words and paths without digits, plain numbers and dates, and UUIDs are never reported by entropy.
-ALLOWED = (r"[A-Za-z+/_-]+", r"[0-9+/_-]+", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+#: Never reported by entropy: UUIDs, and words, numbers and paths, in whose parts no letter follows a digit.
+#: Of random strings of letters and digits few are like that; the pattern never steps back, for long strings.
+ALLOWED = (r"(?:[A-Za-z]*+[0-9]*+(?:[+/_-]++|$))++", r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 
 _SPAN = "struct<start: int, kind: int, end: int>"
 

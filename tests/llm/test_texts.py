@@ -78,6 +78,14 @@ def test_secrets_equal_python_patterns(spark):
         assert [tuple(span) for span in row.base] == sorted(found)
 
 
+def test_paths_and_names_are_no_secrets(spark):
+    # The last two are made up to look like keys.
+    paths = ["2023/05/10/how-to-build-a-garden-shed", "python3/dist-packages/numpy", "/usr/lib/x86/share/fonts2/DejaVu-Sans-Bold", "chapter12/section-4/" * 20_000]
+    keys = ["q7Zr2mX9vLk4Tn8bWc3Yp6Hd1Js5Gf0A", "b8K/x3Qz-m5Vt7Rn_w2Ly9Pc4Hd6Jf1Sg"]
+    found = find_secrets(spark.createDataFrame([*enumerate(paths + keys)], SCHEMA)).where(F.size("added") > 0)
+    assert sorted(row.doc_id for row in found.collect()) == [4, 5]
+
+
 def test_sliding_entropy_and_allow_list(spark):
     draw = random.Random(3)
     strings = ["".join(draw.choices("abcXYZ0189", k=draw.randint(20, 60))) for _ in range(50)]

@@ -82,6 +82,11 @@ def _json_value(value):
     return str(value)
 
 
+def model_parameters(model) -> dict:
+    """Every parameter of a fitted model as JSON can hold it."""
+    return {p.name: _json_value(v) for p, v in model.extractParamMap().items()}
+
+
 # --------------------------------------------------------------------------------- single tree
 
 @dataclass
@@ -227,7 +232,7 @@ def select_models(
         save_model(best, f"{output}/{family}", overwrite)
         auc = float(evaluator.evaluate(best.transform(test)))
         params = {p.name: v for p, v in best.extractParamMap().items()}
-        write_json(spark, f"{output}/{family}/params.json", {**{k: _json_value(v) for k, v in params.items()}, "AUC": auc}, overwrite)
+        write_json(spark, f"{output}/{family}/params.json", {**model_parameters(best), "AUC": auc}, overwrite)
         tuning = [
             {"max_depth": int(pm[est.maxDepth]), "max_bins": int(pm[est.maxBins]), "validation_auc": float(m)}
             for pm, m in zip(grid, tuned.validationMetrics)

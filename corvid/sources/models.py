@@ -9,6 +9,13 @@ Layout under a store folder::
     _STATE                    says "complete" once all is written
 
 Saving never overwrites unless asked to.
+
+A store can also keep several versions, each a store of its own, of which one answers::
+
+    versions/<name>/...       the stores
+    in_service/0, 1, ...      each names a version; the last one counts
+
+Switching writes one small file, so scoring jobs find either the version before or the new one.
 """
 
 from __future__ import annotations
@@ -70,11 +77,44 @@ class StoredModel:
         return list(self.preparation.stages[1].getInputCols())
 
 
+def version_path(root: str, version: str) -> str:
+    """The store of one version."""
+    return f"{root}/versions/{version}"
+
+
+def _switches(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name) for name in storage.child_names(spark, f"{root}/in_service") if name.isdigit())
+
+
+def put_in_service(spark: SparkSession, root: str, version: str) -> None:
+    """Let ``version``, which must be complete, answer from now on.
+
+    Of two switches at the same time one fails.
+    """
+    if not storage.exists(spark, f"{version_path(root, version)}/{STATE}"):
+        raise FileNotFoundError(f"no version {version} at {root}")
+    number = max(_switches(spark, root), default=-1) + 1
+    write_json(spark, f"{root}/in_service/{number}", {"version": version})
+
+
+def version_in_service(spark: SparkSession, root: str) -> str | None:
+    """The version that answers; None for a store without versions."""
+    for number in reversed(_switches(spark, root)):
+        try:
+            return read_json(spark, f"{root}/in_service/{number}")["version"]
+        except json.JSONDecodeError:  # broke off while it was written
+            continue
+    return None
+
+
 def load_model(spark: SparkSession, root: str, family: str = "rf") -> StoredModel:
     """Load the preparation and the ``family`` classifier (``rf`` by default) from a store.
 
-    A store that was never finished, or is being replaced, is refused.
+    Of a store with versions, the one in service is loaded.  A store that was never finished, or is being
+    replaced, is refused.
     """
+    version = version_in_service(spark, root)
+    root = version_path(root, version) if version else root
     marker = f"{root}/{STATE}"
     if not storage.exists(spark, marker) or storage.read_text(spark, marker) != COMPLETE:
         raise FileNotFoundError(f"no complete model store at {root}")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from corvid.plans import collocations, countfiles, hourly, objects, precursors, scoring, words
+from corvid.plans import collocations, countfiles, hourly, objects, precursors, scoring, wordindex, words
 from corvid.streaming import bursts, jobs
 from tests.compare import diff, duck_connection, duck_rows, spark_rows
 from tests.conftest import TABLES, data_dir
@@ -63,6 +63,7 @@ CASES = [
     (collocations.word_collocations, collocations.COLLOCATIONS_SQL),
     (precursors.last_incident_before_call, precursors.LATEST_INCIDENT_SQL),
     (bursts.call_bursts, bursts.CALL_BURSTS_SQL),
+    (wordindex.word_index, wordindex.WORD_INDEX_SQL),
 ]
 
 ORDERED = {hourly.hourly_counts_events, hourly.hourly_counts_from_strings, hourly.hourly_counts_document_shape, hourly.hourly_counts_distinct_docs,

@@ -23,6 +23,8 @@ BUCKETS = 1 << 15
 DIMENSIONS = 16
 #: Most texts per language that the model is fitted on, chosen by a hash of their id.
 MAX_TEXTS = 400
+#: Parts of a language that are searched for these texts side by side.
+SHARES = 32
 EPOCHS = 6
 RATE = 2.0
 #: Share of right predictions on held-back texts that a rejection may cost.
@@ -109,6 +111,21 @@ def _sparse_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"lang": batch["lang"], "buckets": buckets, "counts": [x[b] for x, b in zip(counts, buckets)]})
 
 
+def first_by_hash(docs: DataFrame, most: int) -> DataFrame:
+    """``doc_id``, ``lang`` of the ``most`` documents of each language whose ids have the smallest hashes.
+
+    Each language is dealt over shares by its ids, and only the first of every share are ranked together, so no
+    task sorts a whole language.
+    """
+    order = (F.xxhash64("doc_id"), F.col("doc_id"))
+    share = F.pmod(F.hash("doc_id"), F.lit(SHARES))
+    # Rows that repeat an id have the same rank and are taken together here.
+    in_share = F.dense_rank().over(Window.partitionBy("lang", "share").orderBy(*order))
+    first = docs.select("doc_id", "lang", share.alias("share")).withColumn("rank", in_share).where(F.col("rank") <= most)
+    overall = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    return first.select("doc_id", "lang").distinct().withColumn("rank", overall).where(F.col("rank") <= most).drop("rank")
+
+
 def learn_languages(docs: DataFrame) -> LanguageModel | None:
     """Fit a model on ``docs`` with ``doc_id``, ``text`` and ``lang``; None if nothing can be learned.
 
@@ -116,9 +133,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel | None:
     text are left out.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").distinct().withColumn("rank", rank).where(F.col("rank") <= MAX_TEXTS).drop("rank")
-    texts = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
+    texts = known.select("doc_id", "lang", "text").join(F.broadcast(first_by_hash(known, MAX_TEXTS)), ["doc_id", "lang"])
     # At most MAX_TEXTS rows per language, each no longer than the number of buckets.
     rows = texts.select("lang", "text").mapInPandas(_sparse_counts, "lang string, buckets array<int>, counts array<long>").collect()
     rows.sort(key=lambda row: (row["lang"], row["buckets"], row["counts"]))

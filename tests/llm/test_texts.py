@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corvid.llm.byte_pair_encoding import PATTERN, BytePairEncoder, encode_documents, parse_ranks
-from corvid.llm.language_id import identify_languages, learn_languages
+from corvid.llm.language_id import first_by_hash, identify_languages, learn_languages
 from corvid.llm.resharding import least_transfers, reshard, rewrite_moved
 from corvid.llm.secret_scan import find_secrets, window_entropy
 from corvid.llm.token_store import RangeCoder, read_tokens, shared_frequencies, write_tokens
@@ -147,3 +147,12 @@ def test_numbers_alone_have_no_language(spark):
     model = learn_languages(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
     found = identify_languages(spark.createDataFrame([(1, "½ 12"), (2, "² ①"), (3, "the fox")], SCHEMA), model).collect()
     assert [row.lang_pred for row in found] == ["und", "und", "en"]
+
+
+def test_training_texts_are_the_first_of_the_whole_language(spark):
+    rows = [(k // 2, "en" if k < 3000 else "de") for k in range(3010)] + [(None, "de"), (None, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string")
+    hashed = docs.selectExpr("doc_id", "lang", "xxhash64(doc_id) AS h").distinct().collect()
+    expected = {(r.doc_id, r.lang) for lang in ("en", "de") for r in sorted((r for r in hashed if r.lang == lang), key=lambda r: r.h)[:50]}
+    found = [tuple(r) for r in first_by_hash(docs, 50).collect()]
+    assert len(found) == len(expected) == 56 and set(found) == expected

@@ -58,7 +58,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def suspected_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of credentials of known shapes, and places of random strings."""
     found = secret_scan.find_secrets(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda span, k=k: span["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secret_scan.SHAPES)]
+    kinds = F.transform("base", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}") for k, name in enumerate(secret_scan.SHAPES)]
     every = F.array_sort(F.concat("base", "added"))
     return found.select("doc_id", *counts, F.sha2(secret_scan.spans_text(F.col("base")), 256).alias("base_sha256"), secret_scan.spans_text(every).alias("spans"))
 

@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corvid.llm import queries
 from corvid.llm.byte_pair_encoding import PATTERN, BytePairEncoder, encode_documents, parse_ranks
 from corvid.llm.language_id import first_by_hash, identify_languages, learn_languages
 from corvid.llm.resharding import least_transfers, reshard, rewrite_moved
@@ -78,6 +79,15 @@ def test_secrets_equal_python_patterns(spark):
         assert [tuple(span) for span in row.base] == sorted(found)
 
 
+def test_secrets_are_counted_by_kind(spark, tmp_path):
+    # Credentials made up for the test.
+    key, digits = "AKIA" + "ABCDEFGH12345678", "0123456789abcdef" * 2
+    texts = {1: f"{key} {digits} token=abcdef", 2: f"{key} {key} {key}", 3: f"password: {digits}", 4: digits, 5: "plain", 6: None}
+    spark.createDataFrame([*texts.items()], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: (row.n_assign, row.n_access, row.n_hex) for row in queries.suspected_secrets(spark, str(tmp_path)).collect()}
+    assert found == {1: (1, 1, 1), 2: (0, 3, 0), 3: (1, 0, 1), 4: (0, 0, 1), 5: (0, 0, 0), 6: (0, 0, 0)}
+
+
 def test_paths_and_names_are_no_secrets(spark):
     # The last two are made up to look like keys.
     paths = ["2023/05/10/how-to-build-a-garden-shed", "python3/dist-packages/numpy", "/usr/lib/x86/share/fonts2/DejaVu-Sans-Bold", "chapter12/section-4/" * 20_000]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.tokens import whitespace_tokens
 from corvid.operators.aggregate import ranked_top_k
-from corvid.plans.words import _WS_TOKENS
+from corvid.plans.words import _WS_TOKENS, distinct_lines
 from corvid.session import fresh_dir
 from corvid.sources.tables import read_table
 
@@ -22,7 +22,7 @@ COMMON_SHARE = 1e-5
 
 def neighbour_counts(lines: DataFrame) -> DataFrame:
     """``word1``, ``word2``, ``n``: how often ``word2`` follows ``word1`` in a line; repeated loads of a line count once."""
-    tokens = lines.select("file_id", "line_no", "value").distinct().select(whitespace_tokens("value").alias("t"))
+    tokens = distinct_lines(lines).select(whitespace_tokens("value").alias("t"))
     rest = F.greatest(F.size("t") - 1, F.lit(0))
     pairs = F.arrays_zip(F.slice("t", F.lit(1), rest).alias("word1"), F.slice("t", F.lit(2), rest).alias("word2"))
     return tokens.select(F.explode(pairs).alias("p")).groupBy("p.word1", "p.word2").agg(F.count("*").alias("n"))

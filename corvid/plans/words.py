@@ -81,10 +81,20 @@ def mode_differences(lines: DataFrame, text: str = "value") -> DataFrame:
     return counts.where(F.col("count_whitespace") != F.col("count_space"))
 
 
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """file_id, line_no, value: each line once, however often it was loaded.
+
+    Most lines are loaded once, so a task that looked for repeats before the shuffle would hold all the
+    text it reads.  Lines are therefore dealt out first; the copies of one line pass through one task,
+    which keeps a single one.
+    """
+    line = ("file_id", "line_no", "value")
+    return lines.select(*line).repartition(*line).distinct()
+
+
 def distinct_line_counts(lines: DataFrame) -> DataFrame:
     """word, count with rows equal in (file_id, line_no, value) counted once."""
-    unique = lines.select("file_id", "line_no", "value").dropDuplicates(["file_id", "line_no", "value"])
-    return word_counts(unique)
+    return word_counts(distinct_lines(lines))
 
 
 def top_words(counts: DataFrame, k: int = 50) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from corvid.plans import countfiles, hourly, objects, scoring, words
+from corvid.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -51,3 +52,9 @@ def test_filters_reach_the_scan(spark, sf001):
         spark.read.parquet(f"{sf001}/dispatch_calls.parquet").where("district = '1'")
     )
     assert "PushedFilters: [IsNotNull(district), EqualTo(district,1)]" in _plan(df)
+
+
+def test_no_task_keeps_the_lines_it_reads_before_they_are_dealt_out(spark, tiny):
+    lines = read_table(spark, tiny, "text_lines")
+    before_shuffle = _plan(words.distinct_lines(lines)).split("Exchange")[-1]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from corvid.llm import near_duplicates as near
 from corvid.llm import multi_match_join, shingle_groups
+from corvid.llm import repeated_passages as passages
 from corvid.llm.decision_lists import DecisionList, good_documents, learn_quality_rules, quality_verdicts
 from corvid.llm.decontamination import find_leaks, hits_needed, remove_contaminated
 from corvid.llm.repeated_passages import common_words, repeated_passages
 from corvid.llm.site_boilerplate import remove_boilerplate
+from corvid.llm.stored import stored
 from corvid.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, source string"
@@ -197,6 +199,23 @@ def test_exact_passages_are_found_beside_earlier_parts(spark):
     assert {(k + 3, k + 2) for k in range(0, 120, 4)} <= found
 
 
+def test_seeds_that_no_other_document_has_are_not_written(spark, monkeypatch):
+    # Made-up documents of which two share a passage; only that passage may take room on disk.
+    draw, written = random.Random(8), {}
+    passage = _prose(draw, 60)
+    rows = [(k, " ".join(_prose(draw, 300) + passage * (k < 2)), "s") for k in range(40)]
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        written[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    found = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(row.doc_id, row.other_id, row.end - row.start) for row in found] == [(1, 0, 60)]
+    assert max(written.values()) <= len(rows)
+
+
 def test_common_words_is_the_longest_common_subsequence():
     import numpy as np
 

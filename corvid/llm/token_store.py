@@ -157,6 +157,11 @@ def word_tokenizer(content: str) -> WordTokenizer:
     return _TOKENIZERS[content]
 
 
+def forget_tokenizer() -> None:
+    """Free the tokenizer and the words it remembers, some 200 MB, once all texts are encoded."""
+    _TOKENIZERS.clear()
+
+
 def _blocks(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = word_tokenizer(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
@@ -181,6 +186,7 @@ def _blocks(tokenizer_file: str, end_id: int):
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_tokenizer()
     counts = np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch["ids"]:
@@ -193,13 +199,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(tokens: np.ndarray, frequencies: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder = RangeCoder(frequencies)
+        forget_tokenizer()
+        coder, symbols = RangeCoder(frequencies), np.zeros(int(tokens.max()) + 1, np.int64)
+        symbols[tokens] = np.arange(len(tokens))
         for batch in batches:
             for row in batch.itertuples(index=False):
                 ids, ends = np.frombuffer(row.ids, "<u4"), np.cumsum(row.lengths)
                 firsts = np.unique(np.searchsorted(ends, np.arange(0, len(ids), CHECKPOINT_TOKENS), "right"))
                 cuts = [int(ends[k] - row.lengths[k]) for k in firsts]
-                stream, points = coder.encode(np.searchsorted(tokens, ids), cuts)
+                stream, points = coder.encode(symbols[ids], cuts)
                 after = [states.tobytes() for _, states in points[1:]] + [np.full(LANES, _LOW, np.uint64).tobytes()]
                 limits = [*cuts[1:], len(ids)], [*firsts[1:], len(ends)], [*[word for word, _ in points[1:]], len(stream)]
                 stretches = [

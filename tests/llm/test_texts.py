@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corvid.llm import queries
+from corvid.llm import queries, token_store
 from corvid.llm.byte_pair_encoding import PATTERN, BytePairEncoder, encode_documents, parse_ranks
 from corvid.llm.language_id import first_by_hash, identify_languages, learn_languages
 from corvid.llm.resharding import least_transfers, reshard, rewrite_moved
@@ -66,6 +66,16 @@ def test_token_store_returns_the_library_ids(spark, tmp_path):
     assert read_tokens(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_words_are_forgotten_once_texts_are_encoded():
+    with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    steps = [token_store._count, token_store._encode(np.array([1], np.uint32), np.array([1 << 16], np.uint64))]
+    for step in steps:
+        token_store.word_tokenizer(content).encode("some words")
+        list(step(iter([])))
+        assert not token_store._TOKENIZERS
+
+
 def test_secrets_equal_python_patterns(spark):
     # Credentials and names here are made up for the test.
     draw = random.Random(2)

@@ -5,7 +5,7 @@ frequency table that all files share.  A store is a folder of three Parquet tabl
 
 * ``frequencies``: ``token``, ``frequency``; the frequencies add up to a power of two.
 * ``blocks``: documents in ascending order of ``doc_id``, some hundred thousand tokens to a block.
-  A block interleaves up to 512 coder states, so numpy codes one token of each at a time.  At
+  A block interleaves up to 1024 coder states, so numpy codes one token of each at a time.  At
   every checkpoint, which stands between two documents, it holds the states, the place in the
   stream and a CRC-32 of the ids up to the next one.
 * ``parts``: for each range of documents, the number of ids before it.
@@ -32,11 +32,11 @@ from tokenizers import Tokenizer
 from corvid.llm.remembered import Remembered
 from corvid.llm.stored import stored
 
-LANES = 512
+LANES = 1024
 BLOCK_TOKENS = 1 << 18
-CHECKPOINT_TOKENS = 1 << 16
-#: Words whose ids a worker remembers, and as many again in reserve: some 60 MB in all.
-MEMORY = 150_000
+CHECKPOINT_TOKENS = 1 << 17
+#: Words whose ids a worker remembers, and as many again in reserve: some 65 MB in all.
+MEMORY = 300_000
 _LOW = 1 << 31
 _BLOCK = "part int, block int, start long, doc_ids array<long>, lengths array<int>, ids binary"
 _BLOCK_SCHEMA = pa.schema({"part": pa.int32(), "block": pa.int32(), "start": pa.int64(), "doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int32()), "ids": pa.binary()})
@@ -64,6 +64,8 @@ class RangeCoder:
         self.below = np.cumsum(self.frequencies) - self.frequencies
         self.bits = np.uint64(int(self.frequencies.sum()).bit_length() - 1)
         self.symbols = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies.astype(np.int64))
+        #: For each slot of the range the frequency of its symbol, and its place among that symbol's slots.
+        self.slots = self.frequencies[self.symbols], np.arange(len(self.symbols), dtype=np.uint64) - self.below[self.symbols]
 
     def encode(self, symbols: np.ndarray, cuts: list[int]) -> tuple[np.ndarray, list[tuple[int, np.ndarray]]]:
         """The stream of 32-bit words, and the word and the states to start from at each cut.
@@ -72,37 +74,42 @@ class RangeCoder:
         after coding a stretch are those that decoding it begins with.
         """
         states, words, emitted, points = np.full(LANES, _LOW, np.uint64), [], 0, []
+        frequencies, below = self.frequencies[symbols], self.below[symbols]
+        limits, others = frequencies << (np.uint64(63) - self.bits), (np.uint64(1) << self.bits) - frequencies
         for first, end in reversed(list(zip(cuts, [*cuts[1:], len(symbols)]))):
             for row in reversed(range(first, end, LANES)):
-                some = symbols[row : min(row + LANES, end)]
-                x, frequency = states[: len(some)], self.frequencies[some]
-                full = x >= frequency << (np.uint64(63) - self.bits)
-                words.append(x[full].astype(np.uint32))
-                emitted += len(words[-1])
-                x = np.where(full, x >> np.uint64(32), x)
-                whole = x // frequency
-                states[: len(some)] = (whole << self.bits) + (x - whole * frequency) + self.below[some]
+                some = slice(row, min(row + LANES, end))
+                x = states[: some.stop - row]
+                full = np.flatnonzero(x >= limits[some])
+                out = x[full]
+                words.append(out.astype(np.uint32))
+                emitted += len(full)
+                x[full] = out >> np.uint64(32)
+                # The quotient moves up by the whole range, the remainder to the symbol's slots.
+                x += x // frequencies[some] * others[some] + below[some]
             points.append((emitted, states.copy()))
         stream = np.concatenate(words[::-1]) if words else np.zeros(0, np.uint32)
         return stream, [(emitted - done, at) for done, at in reversed(points)]
 
     def decode(self, stream: np.ndarray, states: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """``n`` symbols from a stretch of the stream, and the states after them."""
-        out, states, at, mask = np.empty(n, np.uint32), states.copy(), 0, (np.uint64(1) << self.bits) - np.uint64(1)
+        slots, states, at, mask = np.empty(n, np.int64), states.copy(), 0, (np.uint64(1) << self.bits) - np.uint64(1)
+        frequencies, places = self.slots
         for row in range(0, n, LANES):
             x = states[: min(LANES, n - row)]
-            slot = x & mask
-            some = self.symbols[slot]
-            x = self.frequencies[some] * (x >> self.bits) + slot - self.below[some]
+            slot = slots[row : row + len(x)]
+            slot[:] = x & mask
+            x >>= self.bits
+            x *= frequencies[slot]
+            x += places[slot]
             low = np.flatnonzero(x < _LOW)
             x[low] = (x[low] << np.uint64(32)) | stream[at : at + len(low)]
             at += len(low)
-            states[: len(x)], out[row : row + len(x)] = x, some
-        return out, states
+        return self.symbols[slots], states
 
 
-#: An ASCII letter before an ASCII mark or digit.
-_WORD_END = re.compile(r"([A-Za-z])(?=[!-@\[-`{-~])")
+#: An ASCII mark or digit after an ASCII letter.  Marks are rarer than letters, so they are looked for.
+_WORD_END = re.compile(r"[!-@\[-`{-~](?<=[A-Za-z].)")
 #: A word of lower-case Latin-1 letters, which no tokenizer step but the last changes or divides.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 _BEYOND_LATIN = re.compile("[^\x00-\xff]")
@@ -125,6 +132,7 @@ class WordTokenizer:
 
     def __init__(self, content: str):
         self._tokenizer = Tokenizer.from_str(content)
+        self._model = self._tokenizer.model
         self._letters = dict(enumerate(_byte_letters()))
         self._words = Remembered(self._word, MEMORY)
         self._lower = self._whole("ÀÉ") == self._whole("àé")
@@ -134,7 +142,7 @@ class WordTokenizer:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _plain(self, word: str) -> list[int]:
-        return [token.id for token in self._tokenizer.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(self._letters))]
+        return [token.id for token in self._model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(self._letters))]
 
     def _word(self, word: str) -> bytes:
         ids = self._plain(word) if self._direct and _PLAIN.fullmatch(word) else self._whole(word)
@@ -143,7 +151,7 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """The ids of ``text``.  A text that may name a special token is cut at spaces only."""
         if "<|" not in text:
-            text = _WORD_END.sub(r"\1 ", text.replace("\n", " "))
+            text = _WORD_END.sub(r" \g<0>", text.replace("\n", " "))
             if self._lower and not _BEYOND_LATIN.search(text):
                 text = text.lower()
         return b"".join(map(self._words.__getitem__, text.split(" ")))

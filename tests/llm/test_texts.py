@@ -76,6 +76,15 @@ def test_words_are_forgotten_once_texts_are_encoded():
         assert not token_store._TOKENIZERS
 
 
+def test_repeated_words_are_tokenized_once():
+    with open(_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        words, made = token_store.WordTokenizer(file.read())._words, []
+    words.make = lambda word: made.append(word) or b""
+    for word in [*range(300_000), *range(300_000)]:
+        words[word]
+    assert len(made) == 300_000
+
+
 def test_secrets_equal_python_patterns(spark):
     # Credentials and names here are made up for the test.
     draw = random.Random(2)

@@ -30,7 +30,7 @@ BUCKETS, SLICE = 1 << 22, 1 << 16
 MOST_MATCHES = 8
 #: Cost of comparing two documents in full, in entries read from a list.
 COMPARISON = 20
-#: Documents with the same prefix shingle of which all pairs are counted; longer lists have a leader.
+#: Documents with the same prefix shingle of which all pairs are counted; longer lists are held together.
 PAIRED = 64
 _STEPS = 4
 
@@ -120,53 +120,40 @@ def _prefixes(shared, width: int, percent: int):
 def _enough_shared(pairs: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
     """Pairs whose number of ``shared`` prefix shingles leaves room for a similarity of ``percent``.
 
-    Shingles up to the end of the prefix that ends first are all counted; of those after it no more
-    can agree than that document has left.
+    Shingles up to the end of the prefix that ends first are all counted, but for the ``uncounted`` ones
+    of a document; of those after it no more can agree than that document has left.
     """
-    sizes = prefixes.select("id", F.struct("n", "matches", "last", (F.col("n") - F.size("tokens")).alias("left")).alias("own"))
+    sizes = prefixes.select("id", F.struct("n", "matches", "last", "uncounted", (F.col("n") - F.size("tokens")).alias("left")).alias("own"))
     both = pairs.join(sizes.toDF("a", "own"), "a").join(sizes.toDF("b", "other"), "b")
+    shared = F.col("shared") + F.least("own.uncounted", "other.uncounted")
     left = F.when(F.col("own.last") <= F.col("other.last"), F.col("own.left")).otherwise(F.col("other.left"))
-    enough = (100 + percent) * (F.col("shared") + left) >= percent * (F.col("own.n") + F.col("other.n"))
+    enough = (100 + percent) * (shared + left) >= percent * (F.col("own.n") + F.col("other.n"))
     alike = 100 * F.least("own.n", "other.n") >= percent * F.greatest("own.n", "other.n")
-    return both.where(alike & enough & (F.col("shared") >= F.least("own.matches", "other.matches"))).select("a", "b")
-
-
-def _counted(one: DataFrame, other: DataFrame) -> DataFrame:
-    """Pairs of different documents with the number of list entries (``token``, ``id``) that they share."""
-    both = one.select("token", F.col("id").alias("x")).join(other.select("token", F.col("id").alias("y")), "token").where("x <> y")
-    pairs = both.select("token", F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    return both.where(alike & enough & (shared >= F.least("own.matches", "other.matches"))).select("a", "b")
 
 
 def _candidates(texts: DataFrame, unique: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that hold documents together which share enough of their prefixes.
 
-    In a long list each document is held against one of them, the leader, whose prefix reaches furthest
-    into common shingles.  Two documents that may be similar to the leader are together by that, so
-    only the others are paired with the whole list.
+    All pairs of a short list are counted.  A long list is held together by a link from each document to
+    the first, so links grow with its length and not with the square.  Only shingles of the shortest
+    prefixes, which leave out the commonest ones, hold a list together: similar documents share one of
+    those, and if that has a short list, they are counted there.
     """
     shared = texts.sparkSession.sparkContext.broadcast(frequency_classes(texts, width))
     prefixes = texts.where("id is not null").mapInPandas(_prefixes(shared, width, percent), "id long, n int, matches int, last long, tokens array<long>")
     prefixes = stored(prefixes.join(unique.select("id"), "id", "left_semi"), "prefixes")
-    tokens = prefixes.select("id", F.explode("tokens").alias("token"))
-    lists = stored(tokens.groupBy("token").agg(F.count("*").alias("length")).where("length > 1"), "prefix-lists")
-    listed = stored(tokens.join(lists, "token"), "listed-documents")
+    tokens = prefixes.select("id", (F.size("tokens") - F.col("matches")).alias("end"), F.posexplode("tokens").alias("at", "token"))
+    tokens = tokens.select("token", "id", (F.col("at") <= F.col("end")).alias("rare"))
+    lists = tokens.groupBy("token").agg(F.count("*").alias("length"), F.min(F.when(F.col("rare"), F.col("id"))).alias("first"))
+    listed = stored(tokens.join(stored(lists.where("length > 1"), "prefix-lists"), "token"), "listed-documents")
     short, long = listed.where(F.col("length") <= PAIRED), listed.where(F.col("length") > PAIRED)
     near = short.select("token", "id").join(short.select("token", F.col("id").alias("other")), "token").where("id < other")
-    pairs = near.select(F.col("id").alias("a"), F.col("other").alias("b"))
-    if long.isEmpty():
-        return _enough_shared(pairs.groupBy("a", "b").agg(F.count("*").alias("shared")), prefixes, percent)
-    leaders = long.join(prefixes.select("id", "last"), "id").groupBy("token").agg(F.max(F.struct("last", "id")).alias("most")).select("token", F.col("most.id").alias("leader"))
-    leaders = stored(leaders, "list-leaders")
-    leading = listed.join(leaders.select(F.col("leader").alias("id")).distinct(), "id", "left_semi")
-    led = stored(_enough_shared(_counted(leading, listed), prefixes, percent), "led-documents")
-    either = stored(led.union(led.select("b", "a")).toDF("leader", "id").distinct(), "near-leaders")
-    apart = long.join(leaders, "token").where("id <> leader").join(either, ["leader", "id"], "left_anti").select("token", "id")
-    apart = stored(apart, "unlike-leader")
-    across = apart.join(long.select("token", F.col("id").alias("other")), "token").where("id <> other")
-    across = across.select("token", F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    counted = pairs.union(across.select("a", "b")).groupBy("a", "b").agg(F.count("*").alias("shared"))
-    return _enough_shared(counted, prefixes, percent).union(led)
+    pairs = near.groupBy(F.col("id").alias("a"), F.col("other").alias("b")).agg(F.count("*").alias("shared"))
+    uncounted = long.groupBy("id").agg(F.count("*").alias("uncounted"))
+    prefixes = prefixes.join(uncounted, "id", "left").fillna(0, "uncounted")
+    together = long.where("rare and id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    return _enough_shared(pairs, prefixes, percent).union(together)
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

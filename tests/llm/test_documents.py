@@ -73,7 +73,7 @@ def test_near_duplicates_equal_all_pairs(spark, copies, monkeypatch, width, smal
 
 @pytest.mark.parametrize("width,percent,paired,block", [(4, 85, 64, 1_000_000), (2, 80, 64, 300), (4, 85, 2, 300), (1, 60, 3, 200), (2, 100, 64, 300)])
 def test_multi_match_join_equals_all_pairs(spark, copies, monkeypatch, width, percent, paired, block):
-    monkeypatch.setattr(multi_match_join, "PAIRED", paired)  # 2: longer lists have leaders
+    monkeypatch.setattr(multi_match_join, "PAIRED", paired)  # 2: longer lists are held together
     monkeypatch.setattr(shingle_groups, "BLOCK_SHINGLES", block)  # 300: a few documents to a block
     monkeypatch.setattr(shingle_groups, "LEADERS", 2)
     sets, group = _groups(copies, width, percent)
@@ -83,6 +83,16 @@ def test_multi_match_join_equals_all_pairs(spark, copies, monkeypatch, width, pe
     assert multi_match_join.similar_groups(spark.createDataFrame([], SCHEMA), width, percent).count() == 0
 
 
+def test_compared_pairs_grow_with_a_group_and_not_with_its_square(spark, monkeypatch):
+    # Made-up texts: near copies of one text, each with a few words of its own.
+    draw, compared = random.Random(8), []
+    base, enough = _prose(draw, 200), multi_match_join._enough_shared
+    monkeypatch.setattr(multi_match_join, "_enough_shared", lambda pairs, *rest: compared.append(pairs.count()) or enough(pairs, *rest))
+    texts = stored(spark.createDataFrame([(k, " ".join(_edited(draw, base, 0.03))) for k in range(600)], "id long, text string"), "near-copies")
+    multi_match_join._candidates(texts, texts.select("id"), 4, 85)
+    assert 0 < sum(compared) < 50 * 600
+
+
 def test_prefixes_share_what_they_ask_for():
     draw = np.random.default_rng(2)
     classes = draw.integers(0, 60, multi_match_join.BUCKETS).astype(np.uint8)

@@ -209,6 +209,33 @@ def test_exact_passages_are_found_beside_earlier_parts(spark):
     assert {(k + 3, k + 2) for k in range(0, 120, 4)} <= found
 
 
+def test_edited_passages_are_found_beside_earlier_parts(spark):
+    # Made-up passages: two documents have a part each, the third has all of it and the fourth an edited copy.
+    draw, rows = random.Random(9), []
+    for k in range(0, 120, 4):
+        whole = _prose(draw, 80)
+        edited = ["xyz" if place % 20 == 10 else word for place, word in enumerate(whole)]
+        rows += [(k + j, " ".join(_prose(draw, 60) + part + _prose(draw, 60)), "s") for j, part in enumerate([whole[:45], whole[35:], whole, edited])]
+    found = {(row.doc_id, row.other_id): row.end - row.start for row in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert all(found.get((k + 3, k + 2), 0) >= 70 for k in range(0, 120, 4))
+
+
+def test_common_short_pieces_do_not_pair_their_documents(spark, monkeypatch):
+    # Made-up documents that share a piece too short for a passage, or one word repeated.
+    draw, written = random.Random(10), {}
+    piece = _prose(draw, 35)
+    rows = [(k, " ".join(_prose(draw, 60) + (piece if k % 2 else ["na"] * 35) + _prose(draw, 60)), "s") for k in range(200)]
+
+    def counted(df, purpose):
+        table = stored(df, purpose)
+        written[purpose] = table.count()
+        return table
+
+    monkeypatch.setattr(passages, "stored", counted)
+    assert repeated_passages(spark.createDataFrame(rows, SCHEMA)).count() == 0
+    assert written["open-pairs"] <= 20
+
+
 def test_seeds_that_no_other_document_has_are_not_written(spark, monkeypatch):
     # Made-up documents of which two share a passage; only that passage may take room on disk.
     draw, written = random.Random(8), {}
